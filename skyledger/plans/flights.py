@@ -82,7 +82,7 @@ def cast_staged(df: DataFrame, stamp: Column) -> DataFrame:
     return df.select(*cols, stamp.alias(LOAD))
 
 
-def staged_versions(flights: DataFrame) -> DataFrame:
+def staged_versions(flights: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
     """Every version of a key the staging table ever held.
 
     One row per (key, interval end): the key's row from the latest accepted
@@ -95,7 +95,8 @@ def staged_versions(flights: DataFrame) -> DataFrame:
     # needed: the per-key window keeps one (its WindowGroupLimit also drops
     # copies before the shuffle). Partitioning by key once serves this window
     # and the later latest-per-key window.
-    accepted = flights.join(rejected_loads(flights), LOAD, "left_anti").repartition(*KEY)
+    rejected = rejected_loads(flights) if rejected is None else rejected
+    accepted = flights.join(rejected, LOAD, "left_anti").repartition(*KEY)
     accepted = accepted.withColumn("_stage_end", interval_end(LOAD))
     per_interval = first_per_key(accepted, KEY + ["_stage_end"], [F.col(LOAD).desc()])
     return cast_staged(per_interval, F.col("_stage_end"))

@@ -52,6 +52,9 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def exists_path(self, name: str) -> bool:
+        return self._exists(self.path(name))
+
     # -- versioned whole tables ----------------------------------------------
     def _current_version(self, name: str) -> str | None:
         versions = sorted(v for v in self._children(self.path(name)) if v.startswith("v="))
