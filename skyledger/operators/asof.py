@@ -74,8 +74,6 @@ def asof_lookup(
             F.col("_seed").alias("_r"),
         )
     )
-    # Right rows only matter in buckets that hold left rows.
-    rrows = rrows.join(lbuckets.select("_k", "_b"), ["_k", "_b"], "left_semi")
     allrows = lrows.unionByName(rrows).unionByName(seeds)
     w = Window.partitionBy("_k", "_b").orderBy("_t", "_o").rowsBetween(Window.unboundedPreceding, 0)
     matched = allrows.withColumn("_m", F.last("_r", ignorenulls=True).over(w)).filter(F.col("_o") == 1)

@@ -34,10 +34,12 @@ def validity_intervals(
     end = open_end() if end is None else end
     keys = [key] if isinstance(key, str) else list(key)
     b = F.date_trunc(bucket, F.col(ts))
-    tagged = df.withColumn("_bucket", b)
+    # One exchange by (key, bucket) serves the per-bucket lead, the per-bucket
+    # minima and the final join.
+    tagged = df.withColumn("_bucket", b).repartition(*keys, "_bucket")
+    firsts = tagged.groupBy(*keys, "_bucket").agg(F.min(ts).alias("_first"))
     within = Window.partitionBy(*keys, "_bucket").orderBy(ts)
     tagged = tagged.withColumn("_next_in_bucket", F.lead(ts).over(within))
-    firsts = df.groupBy(*keys, b.alias("_bucket")).agg(F.min(ts).alias("_first"))
     across = Window.partitionBy(*keys).orderBy("_bucket")
     nexts = firsts.select(*keys, "_bucket", F.lead("_first").over(across).alias("_next_bucket"))
     out = tagged.join(nexts, [*keys, "_bucket"], "left")

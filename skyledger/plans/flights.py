@@ -45,16 +45,8 @@ def key_conflicts(flights: DataFrame) -> DataFrame:
 
 
 def rejected_loads(flights: DataFrame) -> DataFrame:
-    """Stamps of loads in which some key carries differing rows.
-
-    One aggregation per (load, key): the smallest and largest whole row
-    differ exactly when two distinct rows exist (NULL equals NULL in struct
-    ordering). Partial aggregation collapses copies before the shuffle.
-    """
-    others = [c for c in REPORT_COLS if c not in KEY]
-    row = F.struct(*others)
-    per_key = flights.groupBy(LOAD, *KEY).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-    return per_key.filter(~F.col("_lo").eqNullSafe(F.col("_hi"))).select(LOAD).distinct()
+    """Stamps of loads in which some key carries two or more distinct rows."""
+    return key_conflicts(flights).select(LOAD).distinct()
 
 
 def load_verdicts(flights: DataFrame) -> DataFrame:
@@ -88,15 +80,25 @@ def staged_versions(flights: DataFrame, rejected: DataFrame | None = None) -> Da
     One row per (key, interval end): the key's row from the latest accepted
     load landed in that five-minute interval, cast to staging types and
     stamped with the interval end.
+
+    Plan: exact copies are collapsed first (partial aggregation, so even a
+    huge group of copies shrinks before its shuffle), then rows are
+    hash-partitioned by key once. The conflict count per (key, load) and the
+    latest-version window both run on that partitioning, and the exchange is
+    shared by the rejected-load branch, so the input is scanned once.
     """
+    d = distinct_load_rows(flights).repartition(*KEY)
+    if rejected is None:
+        per_load_key = Window.partitionBy(*KEY, LOAD)
+        rejected = (
+            d.withColumn("_n", F.count(F.lit(1)).over(per_load_key))
+            .filter(F.col("_n") > 1)
+            .select(LOAD)
+            .distinct()
+        )
     # The rejected-load list derives from the data, so its size is left to
-    # AQE, which broadcasts it at run time when it is measured small. Rows of
-    # one key and load are identical in an accepted load, so no dedupe is
-    # needed: the per-key window keeps one (its WindowGroupLimit also drops
-    # copies before the shuffle). Partitioning by key once serves this window
-    # and the later latest-per-key window.
-    rejected = rejected_loads(flights) if rejected is None else rejected
-    accepted = flights.join(rejected, LOAD, "left_anti").repartition(*KEY)
+    # AQE, which broadcasts it at run time when it is measured small.
+    accepted = d.join(rejected, LOAD, "left_anti")
     accepted = accepted.withColumn("_stage_end", interval_end(LOAD))
     per_interval = first_per_key(accepted, KEY + ["_stage_end"], [F.col(LOAD).desc()])
     return cast_staged(per_interval, F.col("_stage_end"))

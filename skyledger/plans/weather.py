@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
@@ -45,10 +45,24 @@ def land(lines: DataFrame, stations: Sequence[str] | None = None, at=None) -> Da
 
 
 def accepted_observations(lines: DataFrame) -> DataFrame:
-    """Observations of every delivery that would load (deliveries with any bad line are left out)."""
-    bad = sf.line_problems(lines).select(*DELIVERY).distinct()
-    good = lines.join(bad, DELIVERY, "left_anti")
-    return sf.observations(good)
+    """Observations of every delivery that would load; a delivery with any bad line is left out.
+
+    Lines are parsed in one narrow pass and hash-partitioned once by
+    (station, local time). That single exchange serves the repeated-time
+    check, the (small) list of bad deliveries and, downstream, the
+    latest-delivery window of staging, which needs the same partitioning.
+    """
+    p = sf.parse_lines(lines).repartition(*schemas.WEATHER_KEY)
+    same_time = Window.partitionBy(*schemas.WEATHER_KEY, *DELIVERY)
+    p = p.withColumn("_copies", F.count(F.lit(1)).over(same_time))
+    bad = p.filter(
+        F.col("problem").isNotNull() | (F.col("local_time").isNotNull() & (F.col("_copies") > 1))
+    ).select(*DELIVERY).distinct()
+    good = p.join(bad, DELIVERY, "left_anti")
+    return good.select(
+        "file_name", "delivered_at", "line_no", "icao_code", "local_time",
+        "temperature", "w_speed", "max_gws", "w_phenomena",
+    )
 
 
 def stage(lines: DataFrame, at=None) -> DataFrame:
