@@ -49,6 +49,16 @@ class Warehouse:
             return []
         return [s.getPath().getName() for s in fs.listStatus(p)]
 
+    def _has_data(self, path: str) -> bool:
+        """True when the folder holds at least one data file (at any depth)."""
+        fs, p = self._fs_path(path)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            n = files.next().getPath().getName()
+            if not n.startswith((".", "_")):
+                return True
+        return False
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -84,7 +94,7 @@ class Warehouse:
         current = self._current_version(name)
         if current is None and self._exists(self._keyed_path(name)):
             current = self._keyed_path(name)
-        if current is None:
+        if current is None or not self._has_data(current):
             if schema is None:
                 raise FileNotFoundError(name)
             return self.spark.createDataFrame([], schema)
@@ -110,8 +120,10 @@ class Warehouse:
         """
         keys, parts = list(keys), list(partition_by)
         require_valid(batch, keys=keys, not_null=not_null, what=f"upsert into {name}")
+        if delete_keys is None and not batch.limit(1).collect():
+            return
         path = self._keyed_path(name)
-        if not self._exists(path):
+        if not self._exists(path) or not self._has_data(path):
             merged = batch
             if delete_keys is not None:
                 merged = merged.join(delete_keys.select(*keys), keys, "left_anti")
