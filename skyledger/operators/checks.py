@@ -50,20 +50,29 @@ def require_valid(
     group: Sequence[str] = (),
     what: str = "batch",
 ) -> None:
-    """Raise ConstraintViolation unless keys are unique and present.
+    """Raise ConstraintViolation unless keys are unique and required columns present.
 
-    Both checks are one aggregate job each with bounded output (`limit(1)`),
-    so a clean batch costs a scan and a partial aggregation, nothing more.
+    One job: a partial aggregation by (group, keys) that flags a repeated key
+    or a NULL in a required column, read back with `limit(1)`.
     """
     required = list(dict.fromkeys(list(keys) + list(not_null)))
-    if required:
-        bad = null_violations(df, required).limit(1).collect()
-        if bad:
-            raise ConstraintViolation(f"{what}: NULL in a required column: {bad[0].asDict()}")
+    if not required:
+        return
+    null_any = F.lit(False)
+    for c in required:
+        null_any = null_any | F.col(c).isNull()
     if keys:
-        dup = duplicate_keys(df, keys, group).limit(1).collect()
-        if dup:
-            raise ConstraintViolation(f"{what}: duplicate key {dup[0].asDict()}")
+        cols = list(group) + list(keys)
+        flagged = df.select(*cols, null_any.alias("_null")).groupBy(*cols).agg(
+            F.count(F.lit(1)).alias("_n"), F.max("_null").alias("_null")
+        )
+        bad = flagged.filter((F.col("_n") > 1) | F.col("_null")).limit(1).collect()
+    else:
+        bad = df.filter(null_any).limit(1).collect()
+    if bad:
+        row = bad[0].asDict()
+        kind = "NULL in a required column" if row.get("_null", True) else "duplicate key"
+        raise ConstraintViolation(f"{what}: {kind}: {row}")
 
 
 def fail_on(df: DataFrame, bad: F.Column, message: str, carrier: str) -> DataFrame:

@@ -104,9 +104,12 @@ def stage_flights(spark: SparkSession, data_dir: str, root: str | None = None) -
     """Apply every accepted load to the keyed staging history; rejected loads are reported."""
     wh = _warehouse(spark, root, "stage-flights")
     fr = inputs.flight_records(spark, data_dir)
-    for r in flights.rejected_loads(fr).collect():
+    # Computed once: reported here and reused by staging (a small table).
+    rejected = flights.rejected_loads(fr).checkpoint(eager=True)
+    for r in rejected.collect():
         log.warning("flight load %s rejected: a key carries differing rows", r["processed_dttm"])
-    _upsert_staging(wh, flights.stage(fr))
+    versions = flights.staged_versions(fr, rejected)
+    _upsert_staging(wh, flights.latest_per_key(versions, schemas.FLIGHT_KEY, "processed_dttm"))
     return wh.read(STG_FLIGHTS, schemas.STAGED_FLIGHTS)
 
 

@@ -44,6 +44,41 @@ WEATHER_FEATURES = ["f_has_wx", "f_wind", "f_gust", "f_temp", "f_cold", "f_windy
     f"f_{w}" for w in PHENOMENA_WORDS
 ]
 
+# Phenomena that mark a severe weather kind on a station day.
+SEVERE_PATTERN = "heavy|blowing|freezing|thunder|squall|storm|blizzard|and snow"
+DAY_FEATURES = ["d_has", "d_wind", "d_gust", "d_tmin", "d_obs", "d_kinds", "d_severe"]
+
+
+def station_days(m: Model) -> DataFrame:
+    """Weather per airport and local calendar day: peaks, kinds of phenomena, severe kinds.
+
+    Bad-weather days show several severe phenomena, high wind and gusts over
+    the whole local day, which the single observation at departure misses.
+    """
+    zones = m.dimension.select("icao_code", F.col("iata_code").alias("origin_airport_dk"))
+    s = m.weather_staged.join(zones, "icao_code")
+    low = F.trim(F.lower(F.col("w_phenomena")))
+    return s.groupBy("origin_airport_dk", F.to_date("local_time").alias("local_day")).agg(
+        F.max("w_speed").alias("d_wind"),
+        F.max("max_gws").alias("d_gust"),
+        F.min("temperature").alias("d_tmin"),
+        F.count(F.lit(1)).cast("double").alias("d_obs"),
+        F.count_distinct(F.when(low != "", low)).cast("double").alias("d_kinds"),
+        F.count_distinct(F.when(low.rlike(SEVERE_PATTERN), low)).cast("double").alias("d_severe"),
+    )
+
+
+def with_day_features(df: DataFrame, m: Model, time_col: str) -> DataFrame:
+    """Join the origin's local-day weather to each departure (missing days give zeros)."""
+    zones = m.dimension.select(F.col("iata_code").alias("origin_airport_dk"), F.col("time_zone").alias("_tz"))
+    zones = zones.filter(F.col("origin_airport_dk").isNotNull())
+    d = df.join(zones, "origin_airport_dk", "left").withColumn(
+        "local_day", F.to_date(F.from_utc_timestamp(F.col(time_col), F.col("_tz")))
+    )
+    d = d.join(station_days(m), ["origin_airport_dk", "local_day"], "left")
+    d = d.withColumn("d_has", F.col("d_obs").isNotNull().cast("double"))
+    return d.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in DAY_FEATURES}).drop("_tz")
+
 
 def _encoded(cols: list[str]) -> list:
     stages = []
@@ -62,7 +97,7 @@ def departures(m: Model) -> DataFrame:
         "carrier_flight_num", F.col("sched_dttm_local").alias("departure_utc"), "origin_airport_dk",
         *WEATHER_COLS, "weather_valid_from", F.lit(1).alias("label"),
     )
-    d = ops.unionByName(cx)
+    d = with_day_features(ops.unionByName(cx), m, "departure_utc")
     d = d.withColumns(
         {
             "month_s": F.month("departure_utc").cast("string"),
@@ -83,7 +118,7 @@ def cancellation_risk_scores(
     score = d.filter((F.col("departure_utc") >= cut) & (F.col("departure_utc") < F.add_months(cut, 1)))
     cats = ["origin_airport_dk", "hour_s"]
     assembler = VectorAssembler(
-        inputCols=WEATHER_FEATURES + [f"{c}_oh" for c in cats], outputCol="features"
+        inputCols=WEATHER_FEATURES + DAY_FEATURES + [f"{c}_oh" for c in cats], outputCol="features"
     )
     lr = LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.001)
     model = Pipeline(stages=_encoded(cats) + [assembler, lr]).fit(train)
@@ -115,7 +150,7 @@ def arrival_delay_model(
     ops = ops.withColumn(
         "departure_utc", wall_to_utc(flight_wall_time("flight_dt", "scheduled_dep_tm"), F.col("time_zone"))
     )
-    d = m.with_weather(ops, "departure_utc")
+    d = with_day_features(m.with_weather(ops, "departure_utc"), m, "departure_utc")
     d = weather_features(d).withColumns(
         {
             "hour_s": F.substring("scheduled_dep_tm", 1, 2),
@@ -127,7 +162,9 @@ def arrival_delay_model(
     test = d.filter(F.col("departure_utc") >= cut)
     cats = ["origin_airport_dk", "dest_code", "carrier_code", "hour_s"]
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
-    assembler = VectorAssembler(inputCols=WEATHER_FEATURES + [f"{c}_ix" for c in cats], outputCol="features")
+    assembler = VectorAssembler(
+        inputCols=WEATHER_FEATURES + DAY_FEATURES + [f"{c}_ix" for c in cats], outputCol="features"
+    )
     gbt = GBTRegressor(labelCol="label", featuresCol="features", maxIter=20, maxDepth=5, maxBins=512)
     model = Pipeline(stages=idx + [assembler, gbt]).fit(train)
     path = model_path or f"{new_run_root(spark, 'models')}/arrival_delay"

@@ -119,6 +119,9 @@ class Warehouse:
         batch leaves the table unchanged.
         """
         keys, parts = list(keys), list(partition_by)
+        # Materialise the batch once in the shared checkpoint folder: the
+        # checks and the write then read it instead of recomputing its plan.
+        batch = batch.checkpoint(eager=True)
         require_valid(batch, keys=keys, not_null=not_null, what=f"upsert into {name}")
         if delete_keys is None and not batch.limit(1).collect():
             return
