@@ -7,7 +7,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from skyledger.plans import jobs, marts
+from skyledger.plans import flight_reports, jobs, marts, weather_reports
 from skyledger.plans.marts_sql import MARTS_SQL
 
 QUERIES = {
@@ -18,6 +18,20 @@ QUERIES = {
     "build_cancelled_flights": jobs.build_cancelled_flights,
     "build_weather_history": jobs.build_weather_history,
     "weather_delay_summary": marts.weather_delay_summary,
+    "completed_with_departure_weather": marts.completed_with_departure_weather,
+    "wind_band_cancellation_rate": marts.wind_band_cancellation_rate,
+    "cancellations_by_phenomenon": marts.cancellations_by_phenomenon,
+    "freezing_weather_delays": marts.freezing_weather_delays,
+    "weather_coverage": marts.weather_coverage,
+    "storm_day_cancellation_lift": marts.storm_day_cancellation_lift,
+    "completed_then_cancelled": flight_reports.completed_then_cancelled,
+    "unknown_origin_codes": flight_reports.unknown_origin_codes,
+    "station_daily_weather": weather_reports.station_daily_weather,
+    "phenomena_frequency": weather_reports.phenomena_frequency,
+    "weather_observation_gaps": weather_reports.weather_observation_gaps,
+    "temperature_jumps": weather_reports.temperature_jumps,
+    "wind_episodes": weather_reports.wind_episodes,
+    "hourly_weather_grid": weather_reports.hourly_weather_grid,
 }
 
 
@@ -52,7 +66,13 @@ def test_matches_sql(spark, data_root, folder, name):
     assert got == want
 
 
-@pytest.mark.parametrize("name", ["cancelled_with_weather", "build_cancelled_flights", "weather_delay_summary"])
+@pytest.mark.parametrize(
+    "name",
+    ["cancelled_with_weather", "build_cancelled_flights", "weather_delay_summary", "completed_with_departure_weather",
+     "wind_band_cancellation_rate", "cancellations_by_phenomenon", "freezing_weather_delays", "weather_coverage",
+     "storm_day_cancellation_lift", "completed_then_cancelled", "unknown_origin_codes", "station_daily_weather",
+     "phenomena_frequency", "weather_observation_gaps", "temperature_jumps", "wind_episodes", "hourly_weather_grid"],
+)
 def test_more_marts_match_sql(spark, data_root, name):
     path = f"{data_root}/sf0.001"
     got = _bag(QUERIES[name](spark, path).collect())
