@@ -116,7 +116,7 @@ ORDER BY rank LIMIT 10
 """
 
 FLIGHT_KEY_CONFLICTS_SQL = """
-SELECT processed_dttm, flight_dt, scheduled_dep_tm, carrier_code, carrier_flight_num, count(*) AS distinct_rows
+SELECT CAST(processed_dttm AT TIME ZONE 'UTC' AS TIMESTAMP) AS processed_dttm, flight_dt, scheduled_dep_tm, carrier_code, carrier_flight_num, count(*) AS distinct_rows
 FROM (SELECT DISTINCT * FROM flight_records)
 GROUP BY ALL HAVING count(*) > 1
 """
@@ -126,7 +126,7 @@ WITH d AS (SELECT DISTINCT * FROM flight_records),
 k AS (SELECT processed_dttm, flight_dt, scheduled_dep_tm, carrier_code, carrier_flight_num, count(*) AS n
       FROM d GROUP BY ALL),
 r AS (SELECT processed_dttm, count(*) AS rows FROM flight_records GROUP BY 1)
-SELECT r.processed_dttm, r.rows, CAST(sum(k.n) AS BIGINT) AS distinct_rows,
+SELECT CAST(r.processed_dttm AT TIME ZONE 'UTC' AS TIMESTAMP) AS processed_dttm, r.rows, CAST(sum(k.n) AS BIGINT) AS distinct_rows,
   CAST(r.rows - sum(k.n) AS BIGINT) AS repeated_rows, count(*) FILTER (WHERE k.n > 1) AS conflicting_keys
 FROM r JOIN k USING (processed_dttm) GROUP BY r.processed_dttm, r.rows
 """
