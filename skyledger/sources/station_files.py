@@ -150,8 +150,7 @@ def read_station_texts(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     file's modification time stands in for its delivery time.
     """
     raw = (
-        spark.read.option("wholetext", True)
-        .text(list(paths))
+        spark.read.text(list(paths), wholetext=True)
         .select(
             F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("file_name"),
             F.col("_metadata.file_modification_time").alias("delivered_at"),
