@@ -37,8 +37,9 @@ def wall_to_utc(wall, zone) -> Column:
 def utc_to_wall(ts, zone) -> Column:
     """Wall clock of an instant in `zone`, stored as if it were UTC.
 
-    This is the shift the original warehouse statements apply to timestamps
-    that are already instants; kept for parity reports.
+    Applied to a wall time it moves the value the opposite way from
+    `wall_to_utc`; kept for parity reports that need timestamps shifted in
+    this reversed direction.
     """
     return F.from_utc_timestamp(_c(ts), _c(zone))
 

@@ -100,7 +100,7 @@ def test_graph_components_hops_and_rank(spark):
     hops = {r.node: r.hops for r in graph.shortest_hops(df, "B").collect()}
     assert hops == {"B": 0, "C": 1, "A": 2, "D": 3, "E": 4, "F": 5}
     ranks = {r.node: r.rank for r in graph.pagerank(df).collect()}
-    # dense power iteration as the reference computation
+    # dense power iteration gives the expected ranks
     nodes = sorted({e[0] for e in edges} | {e[1] for e in edges})
     n = len(nodes)
     out = {a: sum(w for s, _, w in edges if s == a) for a in nodes}
