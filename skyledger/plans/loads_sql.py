@@ -147,3 +147,53 @@ STAMPED_SQL = {
     "stage_weather": STAGE_WEATHER_SQL,
     "land_weather_stations": LAND_WEATHER_STATIONS_SQL,
 }
+
+# Final states of the streaming jobs, stated over the whole input.
+STREAM_FLIGHT_LANDING_SQL = """
+SELECT * REPLACE (CAST(processed_dttm AT TIME ZONE 'UTC' AS TIMESTAMP) AS processed_dttm) FROM flight_records
+"""
+
+STREAM_STAGE_FLIGHTS_SQL = WAREHOUSE_SQL + """
+SELECT flight_dt, scheduled_dep_tm, carrier_code, carrier_flight_num, origin_code, dest_code, tail_num,
+  CAST(round_even(cancelled_flg, 0) AS INTEGER) AS cancelled_flg, cancellation_code,
+  CAST(round_even(dep_delay_min, 0) AS INTEGER) AS dep_delay_min,
+  CAST(round_even(arr_delay_min, 0) AS INTEGER) AS arr_delay_min,
+  CAST(round_even(distance, 0) AS INTEGER) AS distance, stage_end AS processed_dttm
+FROM staged
+"""
+
+STREAM_DAILY_CANCELLATION_COUNTS_SQL = WAREHOUSE_SQL + """
+SELECT origin_code, flight_dt,
+  count(*) FILTER (WHERE round_even(cancelled_flg, 0) = 0) AS operated,
+  count(*) FILTER (WHERE round_even(cancelled_flg, 0) = 1) AS cancelled,
+  count(*) FILTER (WHERE cancelled_flg IS NULL OR round_even(cancelled_flg, 0) NOT IN (0, 1)) AS other
+FROM staged GROUP BY 1, 2
+"""
+
+STREAMING_LANDING_LAG_SQL = WAREHOUSE_SQL + """
+SELECT year, month, count(*) AS rows, count(DISTINCT processed_dttm) AS loads,
+  min(processed_dttm) AS first_landed, max(processed_dttm) AS last_landed,
+  count(*) FILTER (WHERE processed_dttm > first_load) AS late_rows
+FROM (SELECT *, min(processed_dttm) OVER (PARTITION BY year, month) AS first_load FROM landed)
+GROUP BY 1, 2
+"""
+
+STREAM_WEATHER_ALERTS_SQL = WAREHOUSE_SQL + """
+SELECT icao_code, local_time, w_speed, max_gws, w_phenomena FROM stage_weather
+WHERE coalesce(w_speed >= 15 OR max_gws >= 20, false)
+"""
+
+STREAM_CANCELLED_WITH_WEATHER_SQL = WAREHOUSE_SQL + """
+SELECT carrier_flight_num, sched_dttm_local, origin_airport_dk, cancellation_code, w_speed, max_gws, t_deg,
+  w_phenomena, weather_valid_from
+FROM cancelled_with_weather
+"""
+
+STREAMS_SQL = {
+    "stream_flight_landing": STREAM_FLIGHT_LANDING_SQL,
+    "stream_stage_flights": STREAM_STAGE_FLIGHTS_SQL,
+    "stream_daily_cancellation_counts": STREAM_DAILY_CANCELLATION_COUNTS_SQL,
+    "streaming_landing_lag": STREAMING_LANDING_LAG_SQL,
+    "stream_weather_alerts": STREAM_WEATHER_ALERTS_SQL,
+    "stream_cancelled_with_weather": STREAM_CANCELLED_WITH_WEATHER_SQL,
+}

@@ -8,7 +8,10 @@ import duckdb
 import pytest
 
 from skyledger.plans import flight_reports, jobs, weather_reports
-from skyledger.plans.loads_sql import LOADS_SQL, STAMPED_SQL
+from skyledger.plans.loads_sql import LOADS_SQL, STAMPED_SQL, STREAMS_SQL
+from skyledger.streaming import flights as stream_flights
+from skyledger.streaming import marts as stream_marts
+from skyledger.streaming import weather as stream_weather
 
 QUERIES = {
     "late_aircraft_chains": flight_reports.late_aircraft_chains,
@@ -23,6 +26,12 @@ QUERIES = {
     "weather_history_batch_scope": jobs.weather_history_batch_scope,
     "stage_weather": jobs.stage_weather,
     "land_weather_stations": jobs.land_weather_stations,
+    "stream_flight_landing": stream_flights.stream_flight_landing,
+    "stream_stage_flights": stream_flights.stream_stage_flights,
+    "stream_daily_cancellation_counts": stream_flights.stream_daily_cancellation_counts,
+    "streaming_landing_lag": stream_flights.streaming_landing_lag,
+    "stream_weather_alerts": stream_weather.stream_weather_alerts,
+    "stream_cancelled_with_weather": stream_marts.stream_cancelled_with_weather,
 }
 
 
@@ -49,5 +58,5 @@ def test_matches_sql(spark, data_root, folder, name):
     df = QUERIES[name](spark, path)
     if name in STAMPED_SQL:
         df = df.drop("processed_dttm")
-    sql = {**LOADS_SQL, **STAMPED_SQL}[name]
+    sql = {**LOADS_SQL, **STAMPED_SQL, **STREAMS_SQL}[name]
     assert _bag(df.collect()) == _bag(con.execute(sql).fetchall())
