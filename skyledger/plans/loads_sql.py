@@ -197,3 +197,125 @@ STREAMS_SQL = {
     "stream_weather_alerts": STREAM_WEATHER_ALERTS_SQL,
     "stream_cancelled_with_weather": STREAM_CANCELLED_WITH_WEATHER_SQL,
 }
+
+STAGE_FLIGHTS_SQL = WAREHOUSE_SQL + """
+SELECT year, month, flight_dt, carrier_code, tail_num, carrier_flight_num, origin_code, origin_city_name, dest_code,
+  dest_city_name, scheduled_dep_tm, actual_dep_tm,
+  CAST(round_even(dep_delay_min, 0) AS INTEGER) AS dep_delay_min,
+  CAST(round_even(dep_delay_group_num, 0) AS INTEGER) AS dep_delay_group_num,
+  wheels_off_tm, wheels_on_tm, scheduled_arr_tm, actual_arr_tm,
+  CAST(round_even(arr_delay_min, 0) AS INTEGER) AS arr_delay_min,
+  CAST(round_even(arr_delay_group_num, 0) AS INTEGER) AS arr_delay_group_num,
+  CAST(round_even(cancelled_flg, 0) AS INTEGER) AS cancelled_flg, cancellation_code,
+  CAST(round_even(flights_cnt, 0) AS INTEGER) AS flights_cnt,
+  CAST(round_even(distance, 0) AS INTEGER) AS distance,
+  CAST(round_even(distance_group_num, 0) AS INTEGER) AS distance_group_num,
+  CAST(round_even(carrier_delay_min, 0) AS INTEGER) AS carrier_delay_min,
+  CAST(round_even(weather_delay_min, 0) AS INTEGER) AS weather_delay_min,
+  CAST(round_even(nas_delay_min, 0) AS INTEGER) AS nas_delay_min,
+  CAST(round_even(security_delay_min, 0) AS INTEGER) AS security_delay_min,
+  CAST(round_even(late_aircraft_delay_min, 0) AS INTEGER) AS late_aircraft_delay_min,
+  stage_end AS processed_dttm
+FROM staged
+"""
+
+REPLAY_FLIGHT_INTERVALS_SQL = WAREHOUSE_SQL + "SELECT * FROM completed"
+
+COMPLETED_FLIGHTS_AS_WRITTEN_SQL = WAREHOUSE_SQL + """
+, shifted AS (
+  SELECT v.*, timezone('UTC', strptime(v.flight_dt || ' ' || v.scheduled_dep_tm, '%m/%d/%Y %H%M'))
+    AT TIME ZONE d.time_zone AS departure_as_written
+  FROM versions v JOIN dim d ON v.origin_code = d.iata_code
+)
+SELECT carrier_flight_num, departure_as_written AS flight_dttm_local, origin_code AS origin_airport_dk,
+  dest_code AS dest_airport_dk, carrier_code, tail_num, CAST(round_even(distance, 0) AS DOUBLE) AS distance_m,
+  CAST(round_even(carrier_delay_min, 0) + round_even(weather_delay_min, 0) + round_even(nas_delay_min, 0)
+    + round_even(security_delay_min, 0) + round_even(late_aircraft_delay_min, 0) AS INTEGER) AS dep_delay_min,
+  concat(
+    CASE WHEN round_even(carrier_delay_min, 0) > 0 THEN 'Carrier ' ELSE '' END,
+    CASE WHEN round_even(weather_delay_min, 0) > 0 THEN 'Weather ' ELSE '' END,
+    CASE WHEN round_even(nas_delay_min, 0) > 0 THEN 'NAS ' ELSE '' END,
+    CASE WHEN round_even(security_delay_min, 0) > 0 THEN 'Security ' ELSE '' END,
+    CASE WHEN round_even(late_aircraft_delay_min, 0) > 0 THEN 'Late_aircraft' ELSE '' END) AS delay_reasons_code,
+  stage_end + INTERVAL 5 MINUTE AS processed_dttm
+FROM shifted WHERE round_even(cancelled_flg, 0) = 0
+QUALIFY row_number() OVER (
+  PARTITION BY carrier_flight_num, departure_as_written, origin_code, carrier_code ORDER BY stage_end DESC) = 1
+"""
+
+REFRESH_MARTS_SQL = WAREHOUSE_SQL + """
+SELECT 'cancelled_base' AS mart, count(*) AS rows_written FROM base
+UNION ALL
+SELECT 'cancelled_with_weather', count(*) FROM cancelled_with_weather
+"""
+
+EXPORT_CLEAN_STATION_FILES_SQL = r"""
+WITH latest AS (
+  SELECT * FROM weather_lines
+  WHERE (file_name, delivered_at) IN (SELECT file_name, max(delivered_at) FROM weather_lines GROUP BY 1)
+    AND line_no > 7 AND line <> ''
+),
+split AS (
+  SELECT regexp_extract(file_name, '^(.*)_weather\.csv$', 1) AS icao_code, file_name, line_no,
+    string_split(replace(line, '"', ''), ';') AS f
+  FROM latest
+)
+SELECT icao_code, CAST(row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS INTEGER) AS line_no,
+  concat_ws(';', icao_code, coalesce(f[1], ''), coalesce(f[2], ''), coalesce(f[7], ''), coalesce(f[8], ''),
+    coalesce(f[9], '')) AS clean_line
+FROM split
+"""
+
+AIRPORT_WIDTH_VIOLATIONS_SQL = WAREHOUSE_SQL + """
+, cols AS (
+  SELECT icao_code AS airport_rk, c.column_name, c.v, c.width_limit
+  FROM dim, (VALUES
+    ('airport_rk', 10), ('icao_code', 10), ('iata_code', 10), ('airport_type_code', 30), ('airport_nm', 100),
+    ('country_iso_code', 10), ('region_iso_code', 100), ('region_nm', 100), ('city_nm', 100),
+    ('city_code', 10), ('time_zone', 100)) AS w(column_name, width_limit),
+  LATERAL (SELECT w.column_name, w.width_limit, CASE w.column_name
+      WHEN 'airport_rk' THEN icao_code WHEN 'icao_code' THEN icao_code WHEN 'iata_code' THEN iata_code
+      WHEN 'airport_type_code' THEN type WHEN 'airport_nm' THEN name WHEN 'country_iso_code' THEN iso_country
+      WHEN 'region_iso_code' THEN iso_region WHEN 'region_nm' THEN region_name WHEN 'city_nm' THEN city_name
+      WHEN 'city_code' THEN city_code ELSE time_zone END AS v) AS c
+)
+SELECT airport_rk, column_name, CAST(length(v) AS INTEGER) AS value_length, width_limit
+FROM cols WHERE length(v) > width_limit
+"""
+
+WEATHER_MALFORMED_LINES_SQL = r"""
+WITH l AS (
+  SELECT file_name, CAST(delivered_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS delivered_at, line_no, line,
+    string_split(replace(line, '"', ''), ';') AS f
+  FROM weather_lines WHERE line_no > 7 AND line <> ''
+),
+p AS (
+  SELECT *, try_strptime(f[1], '%Y-%m-%d %H:%M') AS ts,
+    CASE
+      WHEN len(f) < 9 THEN 'short'
+      WHEN try_strptime(f[1], '%Y-%m-%d %H:%M') IS NULL THEN 'bad_time'
+      WHEN NOT (f[2] = '' OR regexp_full_match(f[2], '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)'))
+        OR NOT (f[7] = '' OR regexp_full_match(f[7], '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)'))
+        OR NOT (f[8] = '' OR regexp_full_match(f[8], '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')) THEN 'bad_number'
+    END AS problem
+  FROM l
+),
+q AS (
+  SELECT *, coalesce(problem, CASE WHEN ts IS NOT NULL AND row_number() OVER (
+      PARTITION BY file_name, delivered_at, ts ORDER BY line_no) > 1 THEN 'repeated_time' END) AS final_problem
+  FROM p
+)
+SELECT file_name, delivered_at, line_no, line, final_problem AS problem FROM q WHERE final_problem IS NOT NULL
+"""
+
+LOADS_SQL.update(
+    {
+        "stage_flights": STAGE_FLIGHTS_SQL,
+        "replay_flight_intervals": REPLAY_FLIGHT_INTERVALS_SQL,
+        "completed_flights_as_written": COMPLETED_FLIGHTS_AS_WRITTEN_SQL,
+        "refresh_marts": REFRESH_MARTS_SQL,
+        "export_clean_station_files": EXPORT_CLEAN_STATION_FILES_SQL,
+        "airport_width_violations": AIRPORT_WIDTH_VIOLATIONS_SQL,
+        "weather_malformed_lines": WEATHER_MALFORMED_LINES_SQL,
+    }
+)

@@ -26,6 +26,13 @@ QUERIES = {
     "weather_history_batch_scope": jobs.weather_history_batch_scope,
     "stage_weather": jobs.stage_weather,
     "land_weather_stations": jobs.land_weather_stations,
+    "stage_flights": jobs.stage_flights,
+    "replay_flight_intervals": jobs.replay_flight_intervals,
+    "completed_flights_as_written": jobs.completed_flights_as_written,
+    "refresh_marts": jobs.refresh_marts,
+    "export_clean_station_files": jobs.export_clean_station_files,
+    "airport_width_violations": jobs.airport_width_violations,
+    "weather_malformed_lines": weather_reports.weather_malformed_lines,
     "stream_flight_landing": stream_flights.stream_flight_landing,
     "stream_stage_flights": stream_flights.stream_stage_flights,
     "stream_daily_cancellation_counts": stream_flights.stream_daily_cancellation_counts,
@@ -47,10 +54,54 @@ def _bag(rows):
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
+SLOW = {"replay_flight_intervals"}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(QUERIES))
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - SLOW))
 def test_matches_sql(spark, data_root, folder, name):
-    path = f"{data_root}/{folder}"
+    _compare(spark, f"{data_root}/{folder}", name)
+
+
+def test_replay_matches_sql(spark, data_root):
+    _compare(spark, f"{data_root}/sf0.001", "replay_flight_intervals")
+
+
+def test_bad_lines_and_wide_values_match_sql(spark, scratch, data_root):
+    """Made-up bad station lines and an over-wide directory row, checked on both sides."""
+    import datetime as dt
+    import os
+
+    from skyledger import schemas
+
+    folder = os.path.join(scratch, "bad")
+    src = f"{data_root}/sf0.001"
+    spark.read.parquet(f"{src}/flight_records.parquet").write.parquet(f"{folder}/flight_records.parquet")
+    at = dt.datetime(2024, 4, 1, 4)
+    header = ['# p'] * 6 + ['"local_time";"t";"a";"b";"c";"d";"w";"g";"ph";"cl"']
+    # Made up for the test: one clean line, then lines with each kind of problem.
+    body = [
+        '"2024-01-01 00:00";"1.0";"";"";"";"";"3";"";"";"x"',
+        '"2024-01-01 00:10";"1.0";"";""',
+        '"2024-02-30 00:20";"1.0";"";"";"";"";"3";"";"";"x"',
+        '"2024-01-01 00:30";"1,0";"";"";"";"";"3";"";"";"x"',
+        '"2024-01-01 00:40";"1.0";"";"";"";"";" 3";"";"";"x"',
+        '"2024-01-01 00:00";"2.0";"";"";"";"";"3";"";"";"x"',
+        "",
+    ]
+    rows = [("KBAD_weather.csv", at, i + 1, line) for i, line in enumerate(header + body)]
+    spark.createDataFrame(rows, schemas.WEATHER_LINES).write.parquet(f"{folder}/weather_lines.parquet")
+    directory = spark.read.parquet(f"{src}/airport_directory.parquet")
+    wide = spark.createDataFrame(
+        [("KWIDE", "WDE", "x" * 31, "n" * 101, 1, "US", "US-AK", "r", "c", "CITYCODE123", "UTC")],
+        schemas.AIRPORT_DIRECTORY,
+    )
+    directory.unionByName(wide).write.parquet(f"{folder}/airport_directory.parquet")
+    for name in ["weather_malformed_lines", "airport_width_violations"]:
+        _compare(spark, folder, name, expect_rows=True)
+
+
+def _compare(spark, path, name, expect_rows=False):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in ["flight_records", "airport_directory", "weather_lines"]:
@@ -59,4 +110,7 @@ def test_matches_sql(spark, data_root, folder, name):
     if name in STAMPED_SQL:
         df = df.drop("processed_dttm")
     sql = {**LOADS_SQL, **STAMPED_SQL, **STREAMS_SQL}[name]
-    assert _bag(df.collect()) == _bag(con.execute(sql).fetchall())
+    got = _bag(df.collect())
+    assert got == _bag(con.execute(sql).fetchall())
+    if expect_rows:
+        assert sum(got.values()) > 0
