@@ -319,3 +319,34 @@ LOADS_SQL.update(
         "weather_malformed_lines": WEATHER_MALFORMED_LINES_SQL,
     }
 )
+
+HUB_REACHABILITY_SQL = WAREHOUSE_SQL + """
+, edges AS (SELECT DISTINCT origin_code AS s, dest_code AS d FROM staged WHERE round_even(cancelled_flg, 0) = 0),
+hub AS (SELECT origin_code FROM staged GROUP BY 1 ORDER BY count(*) DESC, origin_code LIMIT 1),
+bound AS (SELECT count(*) AS n FROM (SELECT s FROM edges UNION SELECT d FROM edges)),
+bfs AS (
+  WITH RECURSIVE walk(node, legs) AS (
+    SELECT origin_code, 0 FROM hub
+    UNION
+    SELECT e.d, w.legs + 1 FROM walk w JOIN edges e ON e.s = w.node WHERE w.legs < (SELECT n FROM bound)
+  )
+  SELECT node, min(legs) AS legs FROM walk GROUP BY 1
+)
+SELECT node AS airport_code, CAST(legs AS INTEGER) AS legs FROM bfs
+"""
+
+ROUTE_NETWORK_COMPONENTS_SQL = WAREHOUSE_SQL + """
+, pairs AS (SELECT DISTINCT origin_code AS s, dest_code AS d FROM staged WHERE round_even(cancelled_flg, 0) = 0),
+und AS (SELECT s, d FROM pairs UNION SELECT d, s FROM pairs),
+reach AS (
+  WITH RECURSIVE r(a, b) AS (
+    SELECT s, s FROM und
+    UNION
+    SELECT r.a, u.d FROM r JOIN und u ON u.s = r.b
+  )
+  SELECT * FROM r
+)
+SELECT a AS airport_code, min(b) AS component, count(DISTINCT b) AS component_size FROM reach GROUP BY 1
+"""
+
+LOADS_SQL.update({"hub_reachability": HUB_REACHABILITY_SQL, "route_network_components": ROUTE_NETWORK_COMPONENTS_SQL})

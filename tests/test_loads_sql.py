@@ -7,7 +7,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from skyledger.plans import flight_reports, jobs, weather_reports
+from skyledger.plans import flight_reports, jobs, network, weather_reports
 from skyledger.plans.loads_sql import LOADS_SQL, STAMPED_SQL, STREAMS_SQL
 from skyledger.streaming import flights as stream_flights
 from skyledger.streaming import marts as stream_marts
@@ -33,6 +33,8 @@ QUERIES = {
     "export_clean_station_files": jobs.export_clean_station_files,
     "airport_width_violations": jobs.airport_width_violations,
     "weather_malformed_lines": weather_reports.weather_malformed_lines,
+    "hub_reachability": network.hub_reachability,
+    "route_network_components": network.route_network_components,
     "stream_flight_landing": stream_flights.stream_flight_landing,
     "stream_stage_flights": stream_flights.stream_stage_flights,
     "stream_daily_cancellation_counts": stream_flights.stream_daily_cancellation_counts,
