@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.time import in_interval
-from ..operators.checks import ConstraintViolation, require_valid
+from ..operators.checks import require_valid
 from ..session import new_run_root
 from ..sources import inputs
 from ..sources import station_files as sf
@@ -271,10 +271,13 @@ class WeatherReplay:
         return done.agg(F.max("delivered_at")).first()[0]
 
     def run_delivery(self, at) -> None:
+        """Apply one delivery time; a file with a malformed line is reported and left out,
+        as the one-pass build leaves it out."""
         lines = self.lines.filter(F.col("delivered_at") == F.lit(at).cast("timestamp"))
-        bad = sf.line_problems(lines).select("file_name").distinct().collect()
-        if bad:
-            raise ConstraintViolation(f"weather delivery {at}: malformed lines in {[r[0] for r in bad]}")
+        bad = sf.line_problems(lines).select("file_name").distinct().checkpoint(eager=True)
+        for r in bad.collect():
+            log.warning("weather delivery %s of %s rejected: malformed lines", at, r["file_name"])
+        lines = lines.join(bad, "file_name", "left_anti")
         obs = sf.observations(lines).select(
             "icao_code", "local_time", "temperature", "w_speed", "max_gws", "w_phenomena",
             airports.load_stamp().alias("processed_dttm"),
