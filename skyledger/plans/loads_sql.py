@@ -350,3 +350,16 @@ SELECT a AS airport_code, min(b) AS component, count(DISTINCT b) AS component_si
 """
 
 LOADS_SQL.update({"hub_reachability": HUB_REACHABILITY_SQL, "route_network_components": ROUTE_NETWORK_COMPONENTS_SQL})
+
+BUILD_AIRPORT_DIMENSION_SQL = WAREHOUSE_SQL + """
+SELECT icao_code AS airport_rk, icao_code, iata_code, type AS airport_type_code, name AS airport_nm,
+  CAST(elevation_ft AS DOUBLE) AS elevation_ft, iso_country AS country_iso_code, iso_region AS region_iso_code,
+  region_name AS region_nm, city_name AS city_nm, city_code, time_zone
+FROM dim
+"""
+
+LAND_AIRPORT_DIRECTORY_SQL = "SELECT * FROM airport_directory"
+
+STAMPED_SQL.update(
+    {"build_airport_dimension": BUILD_AIRPORT_DIMENSION_SQL, "land_airport_directory": LAND_AIRPORT_DIRECTORY_SQL}
+)
