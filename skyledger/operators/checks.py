@@ -75,16 +75,15 @@ def require_valid(
         raise ConstraintViolation(f"{what}: {kind}: {row}")
 
 
-def fail_on(df: DataFrame, bad: F.Column, message: str, carrier: str) -> DataFrame:
+def fail_on(df: DataFrame, bad: F.Column, message: str) -> DataFrame:
     """Make the plan itself fail when any row satisfies `bad`.
 
-    The check rides in the same pass as the computation (no extra job): the
-    `carrier` column is recomputed through `raise_error`, so Catalyst cannot
-    prune the check while the column is used.
+    The check rides in the same pass as the computation (no extra job). It is
+    a filter predicate that keeps every row or raises, so column pruning can
+    never drop it, whichever columns a consumer reads.
     """
-    dtype = df.schema[carrier].dataType
-    guarded = F.when(bad, F.raise_error(F.lit(message)).cast(dtype)).otherwise(F.col(carrier))
-    return df.withColumn(carrier, guarded)
+    keep = F.when(bad, F.raise_error(F.lit(message)).cast("boolean")).otherwise(F.lit(True))
+    return df.filter(keep)
 
 
 def apply_defaults(df: DataFrame, defaults: Mapping[str, object], schema=None) -> DataFrame:

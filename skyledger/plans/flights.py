@@ -177,8 +177,8 @@ def fact(rows: DataFrame, keys: list[str], check: bool = True) -> DataFrame:
         for k in keys:
             null_key = null_key | F.col(k).isNull()
         rows = rows.withColumn("_worst", worst)
-        rows = fail_on(rows, null_key, "fact batch: NULL key (unknown time zone?)", keys[0])
-        rows = fail_on(rows, F.col("_worst") > 1, "fact batch: duplicate key", keys[0])
+        rows = fail_on(rows, null_key, "fact batch: NULL key (unknown time zone?)")
+        rows = fail_on(rows, F.col("_worst") > 1, "fact batch: duplicate key")
         rows = rows.drop("_n", "_worst")
     return latest_per_key(rows, keys, LOAD)
 

@@ -100,3 +100,20 @@ def test_width_check_rejects_long_values(spark):
     assert [(r.column_name, r.value_length, r.width_limit) for r in v] == [("airport_type_code", 31, 30)]
     with pytest.raises(ConstraintViolation):
         airports.checked_dimension(d)
+
+
+def test_fact_checks_fail_even_when_key_columns_are_not_read(spark):
+    import pytest
+
+    # Two staging keys that differ only in date padding meet on one fact key.
+    rows = [_row(flight_dt="01/15/2024"), _row(flight_dt="1/15/2024")]
+    v = flights.staged_versions(_frame(spark, rows))
+    with pytest.raises(Exception, match="duplicate key"):
+        flights.completed_fact(v, _dim(spark)).select("dest_airport_dk").collect()
+    no_zone = spark.createDataFrame(
+        [("KAAA", "AAA", "t", "Alpha", 1, "US", "US-AK", "r", "c", None, None)], schemas.AIRPORT_DIRECTORY
+    )
+    with pytest.raises(Exception):
+        flights.completed_fact(flights.staged_versions(_frame(spark, [_row()])), airports.dimension_rows(no_zone)).select(
+            "dest_airport_dk"
+        ).collect()
