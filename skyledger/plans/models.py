@@ -11,7 +11,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,6 +137,10 @@ def arrival_delay_model(
 ) -> DataFrame:
     """Train expected arrival delay on operated flights before `split`, predict the later ones.
 
+    A regularised linear model over one-hot route, carrier and hour plus the
+    departure and local-day weather; arrival delay is mostly noise with
+    respect to these features, so the model stays simple and cheap.
+
     Features: origin, destination, carrier, scheduled local hour and the weather
     valid at the origin at departure. Output: one row per predicted flight with
     the actual and predicted delay.
@@ -161,12 +165,11 @@ def arrival_delay_model(
     train = d.filter(F.col("departure_utc") < cut)
     test = d.filter(F.col("departure_utc") >= cut)
     cats = ["origin_airport_dk", "dest_code", "carrier_code", "hour_s"]
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
     assembler = VectorAssembler(
-        inputCols=WEATHER_FEATURES + DAY_FEATURES + [f"{c}_ix" for c in cats], outputCol="features"
+        inputCols=WEATHER_FEATURES + DAY_FEATURES + [f"{c}_oh" for c in cats], outputCol="features"
     )
-    gbt = GBTRegressor(labelCol="label", featuresCol="features", maxIter=20, maxDepth=5, maxBins=512)
-    model = Pipeline(stages=idx + [assembler, gbt]).fit(train)
+    lr = LinearRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01)
+    model = Pipeline(stages=_encoded(cats) + [assembler, lr]).fit(train)
     path = model_path or f"{new_run_root(spark, 'models')}/arrival_delay"
     model.write().overwrite().save(path)
     pred = PipelineModel.load(path).transform(test)
