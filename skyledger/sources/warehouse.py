@@ -137,6 +137,9 @@ class Warehouse:
         if delete_keys is not None:
             changed = changed.unionByName(delete_keys.select(*changed.columns))
         touched = changed.select(*parts).distinct()
+        # One row per touched partition value (a month or an airport): bounded
+        # by the partitioning scheme, not by the rows, so it is broadcast, and
+        # the semi-join prunes the scan to those partitions.
         old = existing.join(F.broadcast(touched), parts, "left_semi")
         kept = old.join(changed.select(*keys).distinct(), keys, "left_anti")
         merged = kept.unionByName(batch.select(*existing.columns))
