@@ -13,6 +13,8 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 GROUP_ROWS = 16_384
 # Words remembered per worker with their ids, and the longest word worth remembering.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 800_000
 KNOWN_BYTES = 60
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -53,8 +55,8 @@ class WordTokenizer:
     def ids(self, texts: list[bytes]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
         split = [t.split() for t in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
+        if len(self.known) > KNOWN_WORDS:  # frequent words come up early, so the first half is worth keeping
+            self.known = dict(islice(self.known.items(), KNOWN_WORDS // 2))
         new = list({w for words in split for w in words if w not in self.known})
         known = self.known
         rare = {}
@@ -65,6 +67,12 @@ class WordTokenizer:
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer a worker process, so that its words outlive a task."""
+    return WordTokenizer(definition)
+
+
 def token_pieces(docs: DataFrame, tokenizer_json: str, length: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
     """Each document's ids and `end_id`, cut into pieces of at most `length` ids.
 
@@ -72,7 +80,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, length: int = SEQUENCE_TO
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_json)
+        tokenizer = word_tokenizer(tokenizer_json)
         end, width = np.array([end_id], "<u4").tobytes(), 4 * length
         for batch in slices(batches):
             rows = []
