@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
+from ..operators.sizing import bounded_broadcast
 from .words import id_and_bytes, mixed, read_documents, run_hashes, slices, stored, word_hashes
 
 WORDS = 5
@@ -122,8 +123,9 @@ def _only_shared(heads: DataFrame) -> DataFrame:
     return heads.repartition("gram").mapInArrow(keep, heads.schema)
 
 
-def _fragments(docs: DataFrame, wanted: DataFrame, classes, words: int) -> DataFrame:
-    """(set_id, size, fragment, grams) of the `wanted` (doc_id, set_id) sets."""
+def _fragments(docs: DataFrame, pairs: DataFrame, firsts: DataFrame, classes, words: int) -> DataFrame:
+    """(set_id, size, fragment, grams) of the sets in `pairs` (a, b)."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(firsts, "set_id").select("doc_id", "set_id")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -140,11 +142,13 @@ def _fragments(docs: DataFrame, wanted: DataFrame, classes, words: int) -> DataF
             types = (pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["set_id", "size", "fragment", "grams"])
 
-    return id_and_bytes(docs).join(wanted, "doc_id").mapInArrow(cut, "set_id long, size long, fragment int, grams array<long>")
+    return id_and_bytes(docs).join(bounded_broadcast(wanted), "doc_id").mapInArrow(cut, "set_id long, size long, fragment int, grams array<long>")
 
 
-def _linked(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
+def _linked(docs: DataFrame, pairs: DataFrame, firsts: DataFrame, classes, words: int, percent: int) -> DataFrame:
     """The `pairs` (a, b) that are similar: partial overlaps by fragment, summed per pair."""
+    pairs = stored(pairs.select("a", "b"), "candidate-pairs")
+    fragments = stored(_fragments(docs, pairs, firsts, classes, words), "fragments")
     a = fragments.select(F.col("set_id").alias("a"), F.col("size").alias("size_a"), "fragment", F.col("grams").alias("grams_a"))
     b = fragments.select(F.col("set_id").alias("b"), F.col("size").alias("size_b"), "fragment", F.col("grams").alias("grams_b"))
     partial = pairs.join(a, "a").join(b, ["b", "fragment"]).select("a", "b", "size_a", "size_b", F.size(F.array_intersect("grams_a", "grams_b")).alias("overlap"))
@@ -152,10 +156,26 @@ def _linked(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     return total.filter(100 * F.col("overlap") >= percent * (F.col("size_a") + F.col("size_b") - F.col("overlap"))).select("a", "b")
 
 
+def _near_hubs(shared: DataFrame) -> DataFrame:
+    """(a, b): each set with the one hub it shares the most first n-grams with.
+
+    The hub of an n-gram is the set with the most shared n-grams among those
+    that hold it: the likeliest origin of the others. Sets with little in
+    common with their hub are left to the comparison across groups.
+    """
+    degree = shared.groupBy("set_id").agg(F.count("*").alias("degree"))
+    hubs = shared.join(degree, "set_id").groupBy("gram").agg(F.max(F.struct("degree", "set_id")).alias("hub"))
+    common = shared.join(hubs, "gram").filter("set_id != hub.set_id").groupBy("set_id", "size", F.col("hub.set_id").alias("hub")).agg(F.count("*").alias("common"))
+    best = common.filter("40 * common >= size").groupBy("set_id").agg(F.max(F.struct("common", "hub")).alias("best"))
+    return best.select(F.least("set_id", "best.hub").alias("a"), F.greatest("set_id", "best.hub").alias("b")).distinct()
+
+
 def _across_groups(shared: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs (a, b) with a common n-gram, of different groups and near enough in size.
+    """Pairs (a, b) of different groups that may still be similar.
 
-    `shared` has (gram, set_id, size, component).
+    `shared` has (gram, set_id, size, component). Of the set whose first
+    n-grams end earlier, all common n-grams up to that end have been counted,
+    so the count plus the rest of that set bounds the overlap.
     """
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,13 +185,25 @@ def _across_groups(shared: DataFrame, percent: int) -> DataFrame:
         gram_ends = np.searchsorted(rows[:, 0], rows[:, 0], side="right")
         change = np.flatnonzero((rows[1:, [0, 3]] != rows[:-1, [0, 3]]).any(1)) + 1
         group_ends = np.append(change, len(rows))[np.searchsorted(change, np.arange(len(rows)), side="right")]
-        for i in np.flatnonzero(group_ends < gram_ends):
-            size, others = rows[i, 2], rows[group_ends[i] : gram_ends[i]]
-            others = others[(100 * others[:, 2] >= percent * size) & (100 * size >= percent * others[:, 2]), 1]
-            if len(others):
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(others, rows[i, 1])), pa.array(np.maximum(others, rows[i, 1]))], ["a", "b"])
-
-    return shared.select("gram", "set_id", "size", "component").repartition("gram").mapInArrow(pair, "a long, b long").distinct()
+        partners = gram_ends - group_ends  # rows of the same n-gram in later groups
+        made, start = np.cumsum(partners), 0
+        while start < len(rows):
+            stop = max(start + 1, int(np.searchsorted(made, (made[start - 1] if start else 0) + 500_000, side="right")))
+            left = np.repeat(np.arange(start, stop), partners[start:stop])
+            first = np.repeat(np.cumsum(partners[start:stop]) - partners[start:stop], partners[start:stop])
+            right = group_ends[left] + np.arange(len(left)) - first
+            a, b = rows[left, 1:3], rows[right, 1:3]
+            near = (100 * a[:, 1] >= percent * b[:, 1]) & (100 * b[:, 1] >= percent * a[:, 1])
+            a, b = a[near], b[near]
+            swap = (a[:, 0] > b[:, 0])[:, None]
+            a, b = np.where(swap, b, a), np.where(swap, a, b)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (a[:, 0], b[:, 0], a[:, 1], b[:, 1])], ["a", "b", "size_a", "size_b"])
+            start = stop
+
+    pairs = shared.select("gram", "set_id", "size", "component").repartition("gram").mapInArrow(pair, "a long, b long, size_a long, size_b long")
+    rest = F.ceil(F.lit(percent) * F.greatest("size_a", "size_b") / 100) - 1
+    least = F.ceil(F.lit(percent) * (F.col("size_a") + F.col("size_b")) / (100 + percent))
+    return pairs.groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("common")).filter(F.col("common") + rest >= least).select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -186,27 +218,20 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     found = stored(_sets(docs, words), "shingle-sets")
     rows = found.filter("block IS NULL").select("doc_id", "n_shingles", "set_id")
     classes = docs.sparkSession.sparkContext.broadcast(_frequency_classes(found.filter("block IS NOT NULL")))
-    firsts = rows.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-
-    shared = stored(_only_shared(_heads(docs.filter("doc_id IS NOT NULL"), classes, words, percent)), "shared-grams")
-    degree = shared.groupBy("set_id").agg(F.count("*").alias("degree"))
-    fragments = stored(_fragments(docs, firsts.join(degree, "set_id", "left_semi"), classes, words), "fragments")
+    firsts = rows.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
+    heads = _heads(docs.filter("doc_id IS NOT NULL"), classes, words, percent)
+    shared = stored(_only_shared(heads).join(firsts.select("set_id", "size"), "set_id"), "shared-grams")
 
-    # The set that shares most of its first n-grams is the likeliest origin of the others.
-    hubs = shared.join(degree, "set_id").groupBy("gram").agg(F.max(F.struct("degree", "set_id")).alias("hub"))
-    near_hub = shared.join(hubs, "gram").select(F.least("set_id", "hub.set_id").alias("a"), F.greatest("set_id", "hub.set_id").alias("b")).filter("a != b").distinct()
-    links = stored(_linked(near_hub, fragments, percent), "links")
+    links = stored(_linked(docs, _near_hubs(shared), firsts, classes, words, percent), "links")
     groups = connected_components(links.toDF("src", "dst")).toDF("set_id", "component")
-
-    sizes = fragments.groupBy("set_id").agg(F.first("size").alias("size"))
-    labelled = shared.join(sizes, "set_id").join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    more = _linked(_across_groups(labelled, percent), fragments, percent)
+    labelled = shared.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    more = _linked(docs, _across_groups(labelled, percent), firsts, classes, words, percent)
 
     first = firsts.select(F.col("set_id").alias("a"), F.col("doc_id").alias("src")), firsts.select(F.col("set_id").alias("b"), F.col("doc_id").alias("dst"))
     edges = links.union(more).join(first[0], "a").join(first[1], "b").select("src", "dst")
     components = connected_components(edges).toDF("first_id", "component_id")
     return (
-        rows.join(firsts.withColumnRenamed("doc_id", "first_id"), "set_id", "left")
+        rows.join(firsts.select("set_id", F.col("doc_id").alias("first_id")), "set_id", "left")
         .join(components, "first_id", "left")
         .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "first_id", "doc_id")).alias("component_id"))
     )
