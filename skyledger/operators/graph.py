@@ -8,6 +8,8 @@ value per round, never the graph itself.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ def nodes_of(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     return edges.select(F.col(src).alias("node")).union(edges.select(F.col(dst).alias("node"))).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component): component = smallest node id reachable, edges undirected.
 
     Min-label propagation; each round every node takes the smallest label
@@ -34,7 +36,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
     und = e.union(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     und = und.checkpoint(eager=True)
     labels = nodes_of(e).select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for i in range(1, max_rounds + 1):
+    for i in count(1):
         offers = und.join(labels, und.src == labels.node).select(F.col("dst").alias("node"), "label")
         new = labels.union(offers).groupBy("node").agg(F.min("label").alias("label"))
         new = new.checkpoint(eager=True)
@@ -47,13 +49,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
     return labels
 
 
-def shortest_hops(edges: DataFrame, start: str, max_rounds: int = 10_000) -> DataFrame:
+def shortest_hops(edges: DataFrame, start: str) -> DataFrame:
     """(node, hops) for every node reachable from `start` over directed edges (BFS)."""
     e = edges.select("src", "dst").distinct().checkpoint(eager=True)
     spark = edges.sparkSession
     visited = spark.createDataFrame([(start, 0)], "node string, hops int")
     frontier = visited
-    for i in range(1, max_rounds + 1):
+    for i in count(1):
         nxt = (
             e.join(frontier, e.src == frontier.node)
             .select(F.col("dst").alias("node"))
@@ -74,7 +76,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-10,
-    max_rounds: int = 500,
 ) -> DataFrame:
     """(node, rank) of the damped random surfer over weighted directed edges.
 
@@ -93,7 +94,7 @@ def pagerank(
         "node", F.col("_has_out").isNotNull().alias("has_out")
     ).checkpoint(eager=True)
     ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank"))
-    for i in range(1, max_rounds + 1):
+    for i in count(1):
         dangling = ranks.filter(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dm"))
         contrib = (
             trans.join(ranks.select(F.col("node").alias("src"), "rank"), "src")

@@ -240,10 +240,9 @@ def flight_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     fr = m.flight_records
     verdicts = fl.load_verdicts(fr)
     known = m.dimension.select(F.col("iata_code").alias("_iata")).filter(F.col("_iata").isNotNull()).distinct()
-    keys = fr.select("processed_dttm", *KEY, "cancelled_flg", "origin_code").dropDuplicates(
+    keys = fl.accepted_rows(fr).select("processed_dttm", *KEY, "cancelled_flg", "origin_code").dropDuplicates(
         ["processed_dttm", *KEY]
     )
-    keys = keys.join(verdicts.filter("accepted"), "processed_dttm", "left_semi")
     keys = keys.join(known, F.col("origin_code") == F.col("_iata"), "left")
     flag, match = F.col("cancelled_flg"), F.col("_iata").isNotNull()
     per_load = keys.groupBy("processed_dttm").agg(
@@ -265,7 +264,7 @@ def flight_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_revision_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights carried by two or more accepted loads, with status and value changes."""
     fr = Model(spark, data_dir).flight_records
-    accepted = fr.join(fl.rejected_loads(fr), "processed_dttm", "left_anti")
+    accepted = fl.accepted_rows(fr)
     others = [c for c in fl.REPORT_COLS if c not in KEY]
     per_load = first_per_key(accepted, [*KEY, "processed_dttm"], [F.col("processed_dttm")])
     per_load = per_load.withColumn("_row", F.struct(*others))

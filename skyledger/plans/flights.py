@@ -4,7 +4,7 @@ A load is the set of landed rows sharing `processed_dttm`. Staging applies
 accepted loads in stamp order as a keyed upsert; the facts take every staged
 version of a flight. All of it is expressed as one declarative pass over the
 landing history (latest version per key), which equals applying the loads
-one by one and is what `replay` in `incremental` does interval by interval.
+one by one, as the interval replay does.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from ..functions.flights import delay_reasons, to_int_half_even, total_delay
 from ..functions.time import flight_wall_time, interval_end, interval_start, shift_zone
 from ..operators.checks import fail_on
 from ..operators.keys import first_per_key, latest_per_key
-from ..operators.sizing import maybe_broadcast
+from ..operators.sizing import bounded_broadcast, maybe_broadcast
 
 KEY = schemas.FLIGHT_KEY
 LOAD = "processed_dttm"
@@ -45,8 +45,25 @@ def key_conflicts(flights: DataFrame) -> DataFrame:
 
 
 def rejected_loads(flights: DataFrame) -> DataFrame:
-    """Stamps of loads in which some key carries two or more distinct rows."""
-    return key_conflicts(flights).select(LOAD).distinct()
+    """Stamps of loads in which some key carries two or more distinct rows.
+
+    Only the key and a hash of the row are shuffled, after a partial
+    aggregation; NULLs take part in the hash by their position.
+    """
+    row = F.xxhash64(*[x for c in REPORT_COLS for x in (F.col(c), F.col(c).isNull())])
+    per_key = flights.groupBy(LOAD, *KEY).agg(F.min(row).alias("_low"), F.max(row).alias("_high"))
+    return per_key.filter("_low != _high").select(LOAD).distinct()
+
+
+def accepted_rows(flights: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
+    """Rows of the loads that staging accepts.
+
+    The rejected loads are worked out first: one row per load, checked to be
+    few before they are broadcast. So no row is shuffled by its load, which a
+    whole file shares.
+    """
+    rejected = rejected_loads(flights).checkpoint(eager=True) if rejected is None else rejected
+    return flights.join(bounded_broadcast(rejected), LOAD, "left_anti")
 
 
 def load_verdicts(flights: DataFrame) -> DataFrame:
@@ -74,39 +91,21 @@ def cast_staged(df: DataFrame, stamp: Column) -> DataFrame:
     return df.select(*cols, stamp.alias(LOAD))
 
 
-def staged_versions(flights: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
-    """Every version of a key the staging table ever held.
-
-    One row per (key, interval end): the key's row from the latest accepted
-    load landed in that five-minute interval, cast to staging types and
-    stamped with the interval end.
+def staged_versions(accepted: DataFrame) -> DataFrame:
+    """Every version of a key the staging table ever held, from rows of accepted loads.
 
-    Plan: exact copies are collapsed first (partial aggregation, so even a
-    huge group of copies shrinks before its shuffle), then rows are
-    hash-partitioned by key once. The conflict count per (key, load) and the
-    latest-version window both run on that partitioning, and the exchange is
-    shared by the rejected-load branch, so the input is scanned once.
+    One row per (key, interval end): the key's row from the latest load landed
+    in that five-minute interval, cast to staging types and stamped with the
+    interval end.
     """
-    d = distinct_load_rows(flights).repartition(*KEY)
-    if rejected is None:
-        per_load_key = Window.partitionBy(*KEY, LOAD)
-        rejected = (
-            d.withColumn("_n", F.count(F.lit(1)).over(per_load_key))
-            .filter(F.col("_n") > 1)
-            .select(LOAD)
-            .distinct()
-        )
-    # The rejected-load list derives from the data, so its size is left to
-    # AQE, which broadcasts it at run time when it is measured small.
-    accepted = d.join(rejected, LOAD, "left_anti")
-    accepted = accepted.withColumn("_stage_end", interval_end(LOAD))
-    per_interval = first_per_key(accepted, KEY + ["_stage_end"], [F.col(LOAD).desc()])
+    rows = accepted.select(*ALL_COLS).withColumn("_stage_end", interval_end(LOAD))
+    per_interval = first_per_key(rows, KEY + ["_stage_end"], [F.col(LOAD).desc()])
     return cast_staged(per_interval, F.col("_stage_end"))
 
 
-def stage(flights: DataFrame) -> DataFrame:
-    """The staging table after every accepted load: one row per key."""
-    return latest_per_key(staged_versions(flights), KEY, LOAD)
+def stage(accepted: DataFrame) -> DataFrame:
+    """The staging table after every accepted load: one row per key, after one exchange by key."""
+    return cast_staged(latest_per_key(accepted.select(*ALL_COLS), KEY, LOAD), interval_end(LOAD))
 
 
 # -- facts ----------------------------------------------------------------------

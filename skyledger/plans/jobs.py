@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions.time import in_interval
 from ..operators.checks import require_valid
+from ..operators.sizing import fits_broadcast
 from ..session import new_run_root
 from ..sources import inputs
 from ..sources import station_files as sf
@@ -27,6 +28,8 @@ log = logging.getLogger(__name__)
 
 STG_FLIGHTS, COMPLETED, CANCELLED = "stg_flights", "dds_completed_flights", "dds_cancelled_flights"
 STG_WEATHER, DDS_WEATHER, DDS_AIRPORT = "stg_weather", "dds_weather", "dds_airport"
+QUARANTINE = "quarantined_weather_lines"
+BASE_MART, WEATHER_MART = "dm_cancelled_base", "dm_cancelled_with_weather"
 
 
 def _warehouse(spark: SparkSession, root: str | None, label: str) -> Warehouse:
@@ -93,11 +96,12 @@ def build_airport_dimension(spark: SparkSession, data_dir: str, root: str | None
 
 # -- flights -----------------------------------------------------------------------
 def _upsert_staging(wh: Warehouse, batch: DataFrame) -> None:
-    wh.upsert(STG_FLIGHTS, batch, schemas.FLIGHT_KEY, ["year", "month"], not_null=schemas.FLIGHT_KEY)
+    wh.upsert(STG_FLIGHTS, batch, schemas.FLIGHT_KEY, ["year", "month"], not_null=schemas.FLIGHT_KEY, version="processed_dttm")
 
 
 def _upsert_fact(wh: Warehouse, name: str, rows: DataFrame, keys: list[str], ts: str) -> None:
-    wh.upsert(name, rows.withColumn("flight_month", flights.flight_month(ts)), keys, ["flight_month"], not_null=keys)
+    rows = rows.withColumn("flight_month", flights.flight_month(ts))
+    wh.upsert(name, rows, keys, ["flight_month"], not_null=keys, version="processed_dttm")
 
 
 def stage_flights(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -108,8 +112,7 @@ def stage_flights(spark: SparkSession, data_dir: str, root: str | None = None) -
     rejected = flights.rejected_loads(fr).checkpoint(eager=True)
     for r in rejected.collect():
         log.warning("flight load %s rejected: a key carries differing rows", r["processed_dttm"])
-    versions = flights.staged_versions(fr, rejected)
-    _upsert_staging(wh, flights.latest_per_key(versions, schemas.FLIGHT_KEY, "processed_dttm"))
+    _upsert_staging(wh, flights.stage(flights.accepted_rows(fr, rejected)))
     return wh.read(STG_FLIGHTS, schemas.STAGED_FLIGHTS)
 
 
@@ -138,16 +141,47 @@ def _weather_month(df: DataFrame) -> DataFrame:
 
 
 def stage_weather(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Merge every delivery, in delivery order, into the keyed weather staging."""
+    """Merge every delivery, in delivery order, into the keyed weather staging.
+
+    A delivery with a bad line is rejected as a whole. Its bad lines are
+    written to the quarantine table and the delivery is reported.
+    """
     wh = _warehouse(spark, root, "stage-weather")
-    staged = weather.stage(inputs.weather_lines(spark, data_dir))
-    wh.upsert(STG_WEATHER, _weather_month(staged), schemas.WEATHER_KEY, ["obs_month"], not_null=schemas.WEATHER_KEY)
+    lines = inputs.weather_lines(spark, data_dir)
+    report_bad_deliveries(quarantine_lines(wh, lines))
+    _upsert_weather(wh, weather.stage(lines))
     return wh.read(STG_WEATHER, schemas.LANDED_WEATHER)
 
 
-def _publish_history(wh: Warehouse, hist: DataFrame) -> None:
+def _upsert_weather(wh: Warehouse, staged: DataFrame, delete_keys: DataFrame | None = None) -> None:
+    """Upsert observations by the delivery they come from: an older one never replaces a newer."""
+    wh.upsert(
+        STG_WEATHER, _weather_month(staged), schemas.WEATHER_KEY, ["obs_month"],
+        not_null=schemas.WEATHER_KEY, delete_keys=delete_keys, version="delivered_at",
+    )
+
+
+def quarantine_lines(wh: Warehouse, lines: DataFrame) -> DataFrame:
+    """Replace the quarantine table with the lines that keep their delivery from loading."""
+    wh.replace(QUARANTINE, sf.line_problems(lines))
+    return wh.read(QUARANTINE, schemas.QUARANTINED_LINES)
+
+
+def report_bad_deliveries(bad: DataFrame) -> None:
+    """One warning per rejected delivery (their number is bounded by the files delivered)."""
+    for r in bad.groupBy("file_name", "delivered_at").agg(F.count(F.lit(1)).alias("n")).collect():
+        log.warning("weather delivery %s of %s rejected: %s bad lines", r["delivered_at"], r["file_name"], r["n"])
+
+
+def weather_malformed_lines(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Quarantine data lines that would make a weather load fail."""
+    wh = _warehouse(spark, root, "quarantine")
+    return quarantine_lines(wh, inputs.weather_lines(spark, data_dir))
+
+
+def _publish_history(wh: Warehouse, hist: DataFrame, gone: DataFrame | None = None) -> None:
     # Partitioned by airport: recomputing an airport overwrites exactly its rows.
-    wh.upsert(DDS_WEATHER, hist, schemas.WEATHER_HISTORY_KEY, ["airport_rk"], not_null=schemas.WEATHER_HISTORY_KEY)
+    wh.upsert(DDS_WEATHER, hist, schemas.WEATHER_HISTORY_KEY, ["airport_rk"], not_null=schemas.WEATHER_HISTORY_KEY, delete_keys=gone)
 
 
 def build_weather_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -168,17 +202,31 @@ def weather_history_batch_scope(spark: SparkSession, data_dir: str, root: str |
 
 
 # -- marts -------------------------------------------------------------------------
+def cancelled_base(spark: SparkSession, data_dir: str, airports: Sequence[str] | None = None, root: str | None = None) -> DataFrame:
+    """Refresh the mart of cancelled flights with origin airport attributes and a reason label."""
+    wh = _warehouse(spark, root, "base-mart")
+    wh.replace(BASE_MART, Model(spark, data_dir).cancelled_base(airports))
+    return wh.read(BASE_MART)
+
+
+def _refresh_weather_mart(wh: Warehouse, m: Model) -> DataFrame:
+    wh.replace(BASE_MART, m.cancelled_base())
+    wh.replace(WEATHER_MART, m.weather_mart(wh.read(BASE_MART)))
+    return wh.read(WEATHER_MART)
+
+
+def cancelled_with_weather(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Refresh the base mart, then the one with the weather at each cancelled departure."""
+    return _refresh_weather_mart(_warehouse(spark, root, "weather-mart"), Model(spark, data_dir))
+
+
 def refresh_marts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild the base mart, then the weather mart from it; report rows per mart."""
     wh = _warehouse(spark, root, "marts")
-    m = Model(spark, data_dir)
-    wh.replace("dm_cancelled_base", m.cancelled_base())
-    base = wh.read("dm_cancelled_base")
-    out = m.with_weather(base, "sched_dttm_local")
-    wh.replace("dm_cancelled_with_weather", out)
+    _refresh_weather_mart(wh, Model(spark, data_dir))
     counts = [
         wh.read(name).agg(F.count(F.lit(1)).alias("rows_written")).select(F.lit(label).alias("mart"), "rows_written")
-        for name, label in [("dm_cancelled_base", "cancelled_base"), ("dm_cancelled_with_weather", "cancelled_with_weather")]
+        for name, label in [(BASE_MART, "cancelled_base"), (WEATHER_MART, "cancelled_with_weather")]
     ]
     return counts[0].unionByName(counts[1])
 
@@ -199,6 +247,7 @@ class FlightReplay:
         self.landed = inputs.flight_records(spark, data_dir)
         self.dimension = airports.checked_dimension(inputs.airport_directory(spark, data_dir))
         self.dimension = self.dimension.checkpoint(eager=True)
+        self.small_dim = fits_broadcast(self.dimension)
 
     def intervals(self) -> list:
         """Non-empty intervals in order; empty ones would change nothing."""
@@ -216,16 +265,14 @@ class FlightReplay:
 
         end = start + dt.timedelta(seconds=300)
         landed = self.landed.filter(in_interval("processed_dttm", start, end))
-        rejected = flights.rejected_loads(landed).collect()
-        for r in rejected:
+        rejected = flights.rejected_loads(landed).checkpoint(eager=True)
+        for r in rejected.collect():
             log.warning("flight load %s rejected", r["processed_dttm"])
-        accepted = landed.join(flights.rejected_loads(landed), "processed_dttm", "left_anti")
-        latest = flights.first_per_key(accepted, flights.KEY, [F.col("processed_dttm").desc()])
-        batch = flights.cast_staged(latest, F.lit(end).cast("timestamp")).checkpoint(eager=True)
+        batch = flights.stage(flights.accepted_rows(landed, rejected)).checkpoint(eager=True)
         _upsert_staging(self.wh, batch)
-        _upsert_fact(self.wh, COMPLETED, flights.completed_rows(batch, self.dimension, small_dim=True),
+        _upsert_fact(self.wh, COMPLETED, flights.completed_rows(batch, self.dimension, small_dim=self.small_dim),
                      schemas.COMPLETED_KEY, "flight_dttm_local")
-        _upsert_fact(self.wh, CANCELLED, flights.cancelled_rows(batch, self.dimension, small_dim=True),
+        _upsert_fact(self.wh, CANCELLED, flights.cancelled_rows(batch, self.dimension, small_dim=self.small_dim),
                      schemas.CANCELLED_KEY, "sched_dttm_local")
         self.wh.append(self.PROGRESS, self.spark.createDataFrame([(end,)], "interval_end timestamp"))
 
@@ -260,6 +307,7 @@ class WeatherReplay:
         self.lines = inputs.weather_lines(spark, data_dir)
         self.dimension = airports.checked_dimension(inputs.airport_directory(spark, data_dir))
         self.dimension = self.dimension.checkpoint(eager=True)
+        self.small_dim = fits_broadcast(self.dimension)
 
     def deliveries(self) -> list:
         return [r[0] for r in self.lines.select("delivered_at").distinct().orderBy("delivered_at").collect()]
@@ -274,18 +322,13 @@ class WeatherReplay:
         """Apply one delivery time; a file with a malformed line is reported and left out,
         as the one-pass build leaves it out."""
         lines = self.lines.filter(F.col("delivered_at") == F.lit(at).cast("timestamp"))
-        bad = sf.line_problems(lines).select("file_name").distinct().checkpoint(eager=True)
-        for r in bad.collect():
-            log.warning("weather delivery %s of %s rejected: malformed lines", at, r["file_name"])
-        lines = lines.join(bad, "file_name", "left_anti")
-        obs = sf.observations(lines).select(
-            "icao_code", "local_time", "temperature", "w_speed", "max_gws", "w_phenomena",
-            airports.load_stamp().alias("processed_dttm"),
-        ).checkpoint(eager=True)
-        self.wh.upsert(STG_WEATHER, _weather_month(obs), schemas.WEATHER_KEY, ["obs_month"], not_null=schemas.WEATHER_KEY)
+        bad = sf.line_problems(lines).checkpoint(eager=True)
+        report_bad_deliveries(bad)
+        obs = weather.stage(lines.join(bad.select("file_name").distinct(), "file_name", "left_anti")).checkpoint(eager=True)
+        _upsert_weather(self.wh, obs)
         touched = obs.select("icao_code").distinct()
         staged = self.wh.read(STG_WEATHER, schemas.LANDED_WEATHER).join(touched, "icao_code", "left_semi")
-        hist = weather.history(staged, self.dimension, small_dim=True)
+        hist = weather.history(staged, self.dimension, small_dim=self.small_dim)
         _publish_history(self.wh, hist)
         self.wh.append(self.PROGRESS, self.spark.createDataFrame([(at,)], "delivered_at timestamp"))
 

@@ -13,16 +13,6 @@ def _mean(c):
     return F.avg(c).cast("double")
 
 
-def cancelled_base(spark: SparkSession, data_dir: str, airports=None) -> DataFrame:
-    """Cancelled flights with origin airport attributes and a reason label."""
-    return Model(spark, data_dir).cancelled_base(airports)
-
-
-def cancelled_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cancelled flight with the weather valid at its origin at departure."""
-    return Model(spark, data_dir).cancelled_with_weather
-
-
 def summarise_cancellations(cww: DataFrame) -> DataFrame:
     return cww.groupBy("origin_airport_dk", "cancellation_code").agg(
         F.count(F.lit(1)).alias("cancelled_flights"),

@@ -55,13 +55,17 @@ class Model:
         return fits_broadcast(self.dimension)
 
     # flights
+    @cached_property
+    def accepted(self) -> DataFrame:
+        return flights.accepted_rows(self.flight_records)
+
     @cached_property
     def versions(self) -> DataFrame:
-        return flights.staged_versions(self.flight_records)
+        return flights.staged_versions(self.accepted)
 
     @cached_property
     def staged(self) -> DataFrame:
-        return flights.latest_per_key(self.versions, schemas.FLIGHT_KEY, "processed_dttm")
+        return flights.stage(self.accepted)
 
     @cached_property
     def completed(self) -> DataFrame:
@@ -106,6 +110,14 @@ class Model:
             "origin_airport_nm", "origin_city_nm", "origin_region_iso_code", "origin_time_zone",
         )
 
+    def weather_mart(self, base: DataFrame) -> DataFrame:
+        """Rows of the base mart with the weather at departure."""
+        return self.with_weather(base, "sched_dttm_local").select(
+            "carrier_flight_num", "sched_dttm_local", "origin_airport_dk", "dest_airport_dk",
+            "carrier_code", "cancellation_code", "reason", "origin_airport_nm",
+            *WEATHER_COLS, "weather_valid_from",
+        )
+
     def with_weather(self, df: DataFrame, time_col: str) -> DataFrame:
         """Attach the weather interval valid at each row's departure."""
         out = asof_lookup(
@@ -118,13 +130,7 @@ class Model:
 
     @cached_property
     def cancelled_with_weather(self) -> DataFrame:
-        base = self.cancelled_base()
-        out = self.with_weather(base, "sched_dttm_local")
-        return out.select(
-            "carrier_flight_num", "sched_dttm_local", "origin_airport_dk", "dest_airport_dk",
-            "carrier_code", "cancellation_code", "reason", "origin_airport_nm",
-            *WEATHER_COLS, "weather_valid_from",
-        )
+        return self.weather_mart(self.cancelled_base())
 
     @cached_property
     def completed_with_weather(self) -> DataFrame:

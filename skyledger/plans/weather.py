@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.time import shift_zone
-from ..operators.checks import ConstraintViolation, require_valid
+from ..operators.checks import ConstraintViolation, fail_on, require_valid
 from ..operators.intervals import validity_intervals
 from ..operators.keys import latest_per_key
 from ..operators.sizing import maybe_broadcast
@@ -66,12 +66,12 @@ def accepted_observations(lines: DataFrame) -> DataFrame:
 
 
 def stage(lines: DataFrame, at=None) -> DataFrame:
-    """Keyed staging: per (icao_code, local_time) the values of its latest delivery."""
+    """Keyed staging: per (icao_code, local_time) the values of its latest delivery, and which that is."""
     obs = accepted_observations(lines)
     latest = latest_per_key(obs, schemas.WEATHER_KEY, "delivered_at")
     return latest.select(
         "icao_code", "local_time", "temperature", "w_speed", "max_gws", "w_phenomena",
-        load_stamp(at).alias("processed_dttm"),
+        load_stamp(at).alias("processed_dttm"), "delivered_at",
     )
 
 
@@ -106,6 +106,9 @@ def history(
     """Validity intervals per airport: each observation holds until the next."""
     rows = history_rows(staged, dimension, direction, small_dim)
     out = validity_intervals(rows, "airport_rk", "valid_from_dttm", "valid_to_dttm")
+    # Two station times can be one instant, where a clock is put forward.
+    same = F.col("valid_from_dttm") == F.col("valid_to_dttm")
+    out = fail_on(out, F.coalesce(same, F.lit(False)), "weather history: two observations of an airport at one instant")
     return out.select(
         "airport_rk", "w_speed", "max_gws", "t_deg", "w_phenomena", "valid_from_dttm",
         "valid_to_dttm", load_stamp(at).alias("processed_dttm"),

@@ -97,7 +97,8 @@ def hourly_weather_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     start = F.date_trunc("hour", F.col("_first"))
     start = F.when(start < F.col("_first"), start + F.expr("INTERVAL 1 HOUR")).otherwise(start)
-    hours = span.select(
+    # An airport whose observations all lie between two whole hours has no row.
+    hours = span.filter(start <= F.date_trunc("hour", F.col("_last"))).select(
         F.col("airport_rk").alias("origin_airport_dk"),
         F.explode(F.sequence(start, F.date_trunc("hour", F.col("_last")), F.expr("INTERVAL 1 HOUR"))).alias("hour_utc"),
     )
@@ -134,11 +135,6 @@ def station_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def weather_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine report of data lines that would make a weather load fail."""
-    return sf.line_problems(Model(spark, data_dir).weather_lines)
-
-
 def _delivery_observations(m: Model) -> DataFrame:
     return sf.observations(m.weather_lines).filter(F.col("local_time").isNotNull())
 

@@ -98,6 +98,10 @@ CANCELLED_FLIGHTS = _struct(
 )
 CANCELLED_KEY = ["carrier_flight_num", "sched_dttm_local", "origin_airport_dk"]
 
+QUARANTINED_LINES = T.StructType(
+    [T.StructField("file_name", S), T.StructField("delivered_at", TS), T.StructField("line_no", I), T.StructField("line", S), T.StructField("problem", S)]
+)
+
 WEATHER_HISTORY = _struct(
     "airport_rk STRING, w_speed DOUBLE, max_gws DOUBLE, t_deg DOUBLE, w_phenomena STRING,"
     "valid_from_dttm TIMESTAMP, valid_to_dttm TIMESTAMP, processed_dttm TIMESTAMP"

@@ -111,12 +111,15 @@ class Warehouse:
         partition_by: Sequence[str],
         not_null: Sequence[str] = (),
         delete_keys: DataFrame | None = None,
+        version: str | None = None,
     ) -> None:
         """Whole-row upsert of `batch` on `keys`; incoming NULLs overwrite.
 
         Keys listed in `delete_keys` (same partition columns plus keys) are
-        removed. Checks run before anything is written; rerunning the same
-        batch leaves the table unchanged.
+        removed. With `version`, a row never replaces one of its key that has
+        a greater version, so older batches can be rerun in any order. Checks
+        run before anything is written; rerunning the same batch leaves the
+        table unchanged.
         """
         keys, parts = list(keys), list(partition_by)
         # Materialise the batch once in the shared checkpoint folder: the
@@ -133,6 +136,13 @@ class Warehouse:
             merged.write.mode("overwrite").partitionBy(*parts).parquet(path)
             return
         existing = self.spark.read.parquet(path)
+        if version is not None:
+            months = F.broadcast(batch.select(*parts).distinct())  # one row per touched partition
+            stored = existing.join(months, parts, "left_semi").select(*keys, F.col(version).alias("_stored"))
+            batch = batch.join(stored, keys, "left").filter(f"_stored IS NULL OR _stored <= {version}").drop("_stored")
+            batch = batch.checkpoint(eager=True)
+            if delete_keys is None and not batch.limit(1).collect():
+                return
         changed = batch.select(*parts, *[k for k in keys if k not in parts])
         if delete_keys is not None:
             changed = changed.unionByName(delete_keys.select(*changed.columns))

@@ -36,7 +36,7 @@ def _dim(spark):
 
 def test_identical_repeats_count_once_and_null_overwrites(spark):
     rows = [_row(), _row(), _row(delay=None, load=L2)]
-    staged = flights.stage(_frame(spark, rows)).collect()
+    staged = flights.stage(flights.accepted_rows(_frame(spark, rows))).collect()
     assert len(staged) == 1
     assert staged[0]["dep_delay_min"] is None
     assert staged[0]["processed_dttm"] == L2 + dt.timedelta(minutes=5)
@@ -44,7 +44,7 @@ def test_identical_repeats_count_once_and_null_overwrites(spark):
 
 def test_conflicting_key_rejects_the_whole_load(spark):
     rows = [_row(num="1"), _row(num="2"), _row(num="1", load=L2), _row(num="1", delay=9.0, load=L2), _row(num="3", load=L2)]
-    staged = {r.carrier_flight_num: r for r in flights.stage(_frame(spark, rows)).collect()}
+    staged = {r.carrier_flight_num: r for r in flights.stage(flights.accepted_rows(_frame(spark, rows))).collect()}
     assert set(staged) == {"1", "2"}
     assert staged["1"]["processed_dttm"] == L1 + dt.timedelta(minutes=5)
     rejected = [r[0] for r in flights.rejected_loads(_frame(spark, rows)).collect()]
@@ -53,7 +53,7 @@ def test_conflicting_key_rejects_the_whole_load(spark):
 
 def test_completed_then_cancelled_stays_in_both_facts(spark):
     rows = [_row(), _row(flag=1.0, code="B", load=L2)]
-    v = flights.staged_versions(_frame(spark, rows))
+    v = flights.staged_versions(flights.accepted_rows(_frame(spark, rows)))
     dim = _dim(spark)
     completed = flights.completed_fact(v, dim).collect()
     cancelled = flights.cancelled_fact(v, dim).collect()
@@ -65,7 +65,7 @@ def test_completed_then_cancelled_stays_in_both_facts(spark):
 
 def test_unknown_origin_and_other_flags_are_in_neither_fact(spark):
     rows = [_row(origin="ZZZ"), _row(num="2", flag=None), _row(num="3", flag=2.0)]
-    v = flights.staged_versions(_frame(spark, rows))
+    v = flights.staged_versions(flights.accepted_rows(_frame(spark, rows)))
     dim = _dim(spark)
     assert flights.completed_fact(v, dim).count() == 0
     assert flights.cancelled_fact(v, dim).count() == 0
@@ -107,13 +107,13 @@ def test_fact_checks_fail_even_when_key_columns_are_not_read(spark):
 
     # Two staging keys that differ only in date padding meet on one fact key.
     rows = [_row(flight_dt="01/15/2024"), _row(flight_dt="1/15/2024")]
-    v = flights.staged_versions(_frame(spark, rows))
+    v = flights.staged_versions(flights.accepted_rows(_frame(spark, rows)))
     with pytest.raises(Exception, match="duplicate key"):
         flights.completed_fact(v, _dim(spark)).select("dest_airport_dk").collect()
     no_zone = spark.createDataFrame(
         [("KAAA", "AAA", "t", "Alpha", 1, "US", "US-AK", "r", "c", None, None)], schemas.AIRPORT_DIRECTORY
     )
     with pytest.raises(Exception):
-        flights.completed_fact(flights.staged_versions(_frame(spark, [_row()])), airports.dimension_rows(no_zone)).select(
+        flights.completed_fact(flights.staged_versions(flights.accepted_rows(_frame(spark, [_row()]))), airports.dimension_rows(no_zone)).select(
             "dest_airport_dk"
         ).collect()
