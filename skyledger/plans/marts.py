@@ -47,21 +47,9 @@ def weather_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _departures(m: Model) -> DataFrame:
-    ops = m.completed_with_weather.select(
-        "origin_airport_dk", F.col("flight_dttm_local").alias("departure"), "w_speed",
-        "w_phenomena", "weather_valid_from", F.lit(0).alias("cancelled"),
-    )
-    cx = m.cancelled_with_weather.select(
-        "origin_airport_dk", F.col("sched_dttm_local").alias("departure"), "w_speed",
-        "w_phenomena", "weather_valid_from", F.lit(1).alias("cancelled"),
-    )
-    return ops.unionByName(cx)
-
-
 def wind_band_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancellation rate of departures by 5 m/s wind band at the origin."""
-    d = _departures(Model(spark, data_dir))
+    d = Model(spark, data_dir).departures
     band = (F.floor(F.col("w_speed") / 5) * 5).cast("double")
     return d.groupBy(band.alias("wind_band")).agg(
         F.count(F.lit(1)).alias("departures"),
@@ -133,19 +121,12 @@ def storm_day_cancellation_lift(spark: SparkSession, data_dir: str, gust: float
 def weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per airport, how much of its traffic and cancellations match a weather observation."""
     m = Model(spark, data_dir)
-    ops = m.completed_with_weather.select(
-        "origin_airport_dk", F.lit(1).alias("c"), F.lit(0).alias("x"),
-        F.col("weather_valid_from").isNotNull().cast("int").alias("cm"), F.lit(0).alias("xm"),
-    )
-    cx = m.cancelled_with_weather.select(
-        "origin_airport_dk", F.lit(0).alias("c"), F.lit(1).alias("x"),
-        F.lit(0).alias("cm"), F.col("weather_valid_from").isNotNull().cast("int").alias("xm"),
-    )
-    agg = ops.unionByName(cx).groupBy("origin_airport_dk").agg(
-        F.sum("c").cast("long").alias("completed"),
-        F.sum("cm").cast("long").alias("completed_matched"),
-        F.sum("x").cast("long").alias("cancelled"),
-        F.sum("xm").cast("long").alias("cancelled_matched"),
+    matched, cut = F.col("weather_valid_from").isNotNull(), F.col("cancelled") == 1
+    agg = m.departures.groupBy("origin_airport_dk").agg(
+        F.count(F.when(~cut, 1)).alias("completed"),
+        F.count(F.when(~cut & matched, 1)).alias("completed_matched"),
+        F.count(F.when(cut, 1)).alias("cancelled"),
+        F.count(F.when(cut & matched, 1)).alias("cancelled_matched"),
     )
     stations = m.weather_history.select(F.col("airport_rk").alias("origin_airport_dk")).distinct()
     stations = stations.withColumn("has_station", F.lit(True))

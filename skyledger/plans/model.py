@@ -128,6 +128,15 @@ class Model:
         )
         return out.withColumnRenamed("valid_from_dttm", "weather_valid_from")
 
+    @cached_property
+    def departures(self) -> DataFrame:
+        """Operated and cancelled departures with the weather at the origin, matched in one lookup."""
+        shared = ["carrier_flight_num", "origin_airport_dk", "carrier_code"]
+        none = F.lit(None).cast("string")
+        flown = self.completed.select(*shared, F.col("flight_dttm_local").alias("departure"), none.alias("cancellation_code"), F.lit(0).alias("cancelled"))
+        cut = self.cancelled.select(*shared, F.col("sched_dttm_local").alias("departure"), "cancellation_code", F.lit(1).alias("cancelled"))
+        return self.with_weather(flown.unionByName(cut), "departure")
+
     @cached_property
     def cancelled_with_weather(self) -> DataFrame:
         return self.weather_mart(self.cancelled_base())
