@@ -89,28 +89,18 @@ def _encoded(cols: list[str]) -> list:
 
 
 def departures(m: Model) -> DataFrame:
-    ops = m.completed_with_weather.select(
-        "carrier_flight_num", F.col("flight_dttm_local").alias("departure_utc"), "origin_airport_dk",
-        *WEATHER_COLS, "weather_valid_from", F.lit(0).alias("label"),
-    )
-    cx = m.cancelled_with_weather.select(
-        "carrier_flight_num", F.col("sched_dttm_local").alias("departure_utc"), "origin_airport_dk",
-        *WEATHER_COLS, "weather_valid_from", F.lit(1).alias("label"),
-    )
-    d = with_day_features(ops.unionByName(cx), m, "departure_utc")
-    d = d.withColumns(
-        {
-            "month_s": F.month("departure_utc").cast("string"),
-            "hour_s": F.hour("departure_utc").cast("string"),
-        }
-    )
-    return weather_features(d)
+    """Every departure with its label and what is known when it leaves: weather, airport and hour."""
+    d = m.departures.withColumnsRenamed({"departure": "departure_utc", "cancelled": "label"})
+    return weather_features(d.withColumn("hour_s", F.hour("departure_utc").cast("string")))
 
 
 def cancellation_risk_scores(
     spark: SparkSession, data_dir: str, split: str = "2024-06-01", model_path: str | None = None
 ) -> DataFrame:
-    """Train cancellation risk on departures before `split` and score the month from `split`."""
+    """Train cancellation risk on departures before `split` and score the month from `split`.
+
+    Only the weather observed by departure, the airport and the hour are used.
+    """
     m = Model(spark, data_dir)
     d = departures(m).checkpoint(eager=True)
     cut = F.lit(split).cast("timestamp")
@@ -118,7 +108,7 @@ def cancellation_risk_scores(
     score = d.filter((F.col("departure_utc") >= cut) & (F.col("departure_utc") < F.add_months(cut, 1)))
     cats = ["origin_airport_dk", "hour_s"]
     assembler = VectorAssembler(
-        inputCols=WEATHER_FEATURES + DAY_FEATURES + [f"{c}_oh" for c in cats], outputCol="features"
+        inputCols=WEATHER_FEATURES + [f"{c}_oh" for c in cats], outputCol="features"
     )
     lr = LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.001)
     model = Pipeline(stages=_encoded(cats) + [assembler, lr]).fit(train)

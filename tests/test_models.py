@@ -7,6 +7,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from skyledger.plans import models
+from skyledger.plans.model import Model
 
 
 def test_cancellation_risk_scores_rank_june_departures(spark, data_root, scratch):
@@ -14,9 +15,12 @@ def test_cancellation_risk_scores_rank_june_departures(spark, data_root, scratch
     out = models.cancellation_risk_scores(spark, f"{data_root}/sf0.01", model_path=path)
     assert out.filter(F.month("departure_utc") != 6).count() == 0
     assert out.filter((F.col("risk") < 0) | (F.col("risk") > 1) | F.col("risk").isNull()).count() == 0
-    scored = out.select("risk", F.col("label").cast("double").alias("label"))
-    auc = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="label").evaluate(scored)
-    assert auc > 0.6
+    # The model has to rank better than the gust at departure does by itself.
+    d = Model(spark, f"{data_root}/sf0.01").departures.filter("departure >= '2024-06-01' AND departure < '2024-07-01'")
+    by_gust = d.select(F.coalesce("max_gws", F.lit(0.0)).alias("risk"), F.col("cancelled").alias("label"))
+    area = lambda df: BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="label").evaluate(df.select("risk", F.col("label").cast("double").alias("label")))
+    print("areas", area(out), area(by_gust))
+    assert area(out) > area(by_gust)
     assert PipelineModel.load(path) is not None
 
 
