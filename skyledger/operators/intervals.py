@@ -8,12 +8,6 @@ from pyspark.sql import functions as F
 from ..functions.time import open_end
 
 
-def next_value(df: DataFrame, column: str, keys: list[str], order_by: str, out: str) -> DataFrame:
-    """`lead(column)` per key in `order_by` order (single-partition-per-key form)."""
-    w = Window.partitionBy(*keys).orderBy(order_by)
-    return df.withColumn(out, F.lead(column).over(w))
-
-
 def validity_intervals(
     df: DataFrame,
     key: str | list[str],

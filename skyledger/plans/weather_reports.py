@@ -55,29 +55,35 @@ def wind_episodes(spark: SparkSession, data_dir: str, wind: float = 10.0, gust:
     """Maximal runs of consecutive windy observations per airport."""
     h = Model(spark, data_dir).weather_history
     windy = F.coalesce((F.col("w_speed") >= wind) | (F.col("max_gws") >= gust), F.lit(False))
-    w = Window.partitionBy("airport_rk").orderBy("valid_from_dttm")
-    # Gaps-and-islands: a run is identified by (row number - windy row number).
-    h = h.withColumn("_windy", windy)
-    h = h.withColumn("_rn", F.row_number().over(w))
-    h = h.filter("_windy").withColumn("_run", F.col("_rn") - F.row_number().over(w))
-    return h.groupBy("airport_rk", "_run").agg(
-        F.min("valid_from_dttm").alias("episode_start"),
+    h = h.withColumn("_windy", windy).checkpoint(eager=True)
+    calm = h.filter("NOT _windy").select("airport_rk", F.col("valid_to_dttm").alias("valid_from_dttm"), F.lit(True).alias("_after_calm"))
+    first = h.groupBy("airport_rk").agg(F.min("valid_from_dttm").alias("valid_from_dttm")).withColumn("_after_calm", F.lit(True))
+    # A run starts at a windy observation that follows a calm one, or none; each
+    # windy observation belongs to the latest start, looked up by time.
+    runs = h.filter("_windy")
+    starts = runs.join(calm.unionByName(first), ["airport_rk", "valid_from_dttm"], "left_semi")
+    starts = starts.select("airport_rk", F.col("valid_from_dttm").alias("episode_start"))
+    runs = asof_lookup(
+        runs, starts, left_key="airport_rk", left_time="valid_from_dttm", right_key="airport_rk",
+        right_time="episode_start", right_cols=["episode_start"],
+    )
+    return runs.groupBy("airport_rk", "episode_start").agg(
         F.max("valid_to_dttm").alias("episode_end"),
         F.count(F.lit(1)).alias("observations"),
         F.max("w_speed").alias("peak_wind"),
         F.max("max_gws").alias("peak_gust"),
-    ).drop("_run")
+    )
 
 
 def temperature_jumps(spark: SparkSession, data_dir: str, hours: int = 3, degrees: float = 10.0) -> DataFrame:
     """Temperature jumps of at least `degrees` between consecutive observations within `hours`."""
     h = Model(spark, data_dir).weather_history
-    w = Window.partitionBy("airport_rk").orderBy("valid_from_dttm")
-    h = h.select(
-        "airport_rk", "valid_from_dttm", "t_deg",
-        F.lag("valid_from_dttm").over(w).alias("prev_valid_from_dttm"),
-        F.lag("t_deg").over(w).alias("prev_t_deg"),
+    # An observation holds until the next one, so the two meet at that time.
+    before = h.select(
+        "airport_rk", F.col("valid_to_dttm").alias("_met"),
+        F.col("valid_from_dttm").alias("prev_valid_from_dttm"), F.col("t_deg").alias("prev_t_deg"),
     )
+    h = h.select("airport_rk", "valid_from_dttm", "t_deg", F.col("valid_from_dttm").alias("_met")).join(before, ["airport_rk", "_met"])
     close = F.col("valid_from_dttm") - F.col("prev_valid_from_dttm") <= F.expr(f"INTERVAL {int(hours)} HOURS")
     out = h.filter(
         F.col("t_deg").isNotNull() & F.col("prev_t_deg").isNotNull() & close

@@ -47,3 +47,13 @@ def test_increment_filter_reaches_the_scan(spark, folder):
     # Only the two needed columns are read.
     read_schema = [line for line in plan.splitlines() if "ReadSchema" in line][0]
     assert "carrier_code" in read_schema and "tail_num" not in read_schema
+
+
+def test_staging_shuffles_flights_once_and_by_key(spark, folder):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # the plan that large inputs get
+    try:
+        exchanges = [line for line in _plan(Model(spark, folder).staged).splitlines() if "Exchange hashpartitioning" in line]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(exchanges) == 1 and "processed_dttm" not in exchanges[0]
