@@ -6,11 +6,11 @@ summed, so no task ever holds two whole sets of every pair.
 
 Candidates come from the head of that order: two sets that are similar enough
 must share one of the few first n-grams of each. Sets that are equal count as
-one from the start. Of the rest, each set is first compared with one hub per
-shared n-gram, which joins most copies into groups; after that only pairs of
-different groups are compared. So a group of thousands of copies costs about
-one comparison each, while every pair that could still join two groups is
-checked.
+one from the start. Of the rest, each set is first compared with one hub that
+it shares n-grams with, which joins most copies into groups. After that only
+groups are compared with each other, block by block in memory, where their
+common n-grams leave room for a similar pair. So a group of thousands of copies
+never turns into a row per pair, while every link between groups is found.
 """
 
 from __future__ import annotations
@@ -30,8 +30,10 @@ from .words import id_and_bytes, mixed, read_documents, run_hashes, slices, stor
 WORDS = 5
 PERCENT = 80
 # Counters for the frequency of n-grams; they only shape the order, so sharing one does no harm.
-COUNTERS = 1 << 20
-COUNTER_BLOCKS = 16
+COUNTERS = 1 << 22
+COUNTER_BLOCKS = 64
+# How many sets of a group, and how many of its visitors, one task compares.
+BLOCK_SETS = 500
 # The order's four highest bits hold how frequent an n-gram is; the next three cut the rare ones into fragments.
 CLASS_BITS, FRAGMENT_SHIFT, FRAGMENTS = 60, 57, 8
 
@@ -75,7 +77,7 @@ def _frequency_classes(counts: DataFrame) -> np.ndarray:
     for row in counts.groupBy("block").applyInArrow(add, "block int, total binary").toLocalIterator():
         total[row.block] = np.frombuffer(row.total, np.int64)
     usual = np.median(total)
-    excess = (total.ravel() - usual) / (6 * np.sqrt(usual) + 2)
+    excess = (total.ravel() - usual) / (4 * np.sqrt(usual) + 2)
     return np.clip(np.ceil(np.log2(np.maximum(excess, 1))) + (excess > 1), 0, 15).astype(np.uint8)
 
 
@@ -123,9 +125,9 @@ def _only_shared(heads: DataFrame) -> DataFrame:
     return heads.repartition("gram").mapInArrow(keep, heads.schema)
 
 
-def _fragments(docs: DataFrame, pairs: DataFrame, firsts: DataFrame, classes, words: int) -> DataFrame:
-    """(set_id, size, fragment, grams) of the sets in `pairs` (a, b)."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(firsts, "set_id").select("doc_id", "set_id")
+def _fragments(docs: DataFrame, sets: DataFrame, firsts: DataFrame, classes, words: int) -> DataFrame:
+    """(set_id, size, fragment, grams) of the given `sets` (set_id)."""
+    wanted = sets.distinct().join(firsts, "set_id").select("doc_id", "set_id")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -148,7 +150,7 @@ def _fragments(docs: DataFrame, pairs: DataFrame, firsts: DataFrame, classes, wo
 def _linked(docs: DataFrame, pairs: DataFrame, firsts: DataFrame, classes, words: int, percent: int) -> DataFrame:
     """The `pairs` (a, b) that are similar: partial overlaps by fragment, summed per pair."""
     pairs = stored(pairs.select("a", "b"), "candidate-pairs")
-    fragments = stored(_fragments(docs, pairs, firsts, classes, words), "fragments")
+    fragments = stored(_fragments(docs, pairs.select(F.explode(F.array("a", "b")).alias("set_id")), firsts, classes, words), "fragments")
     a = fragments.select(F.col("set_id").alias("a"), F.col("size").alias("size_a"), "fragment", F.col("grams").alias("grams_a"))
     b = fragments.select(F.col("set_id").alias("b"), F.col("size").alias("size_b"), "fragment", F.col("grams").alias("grams_b"))
     partial = pairs.join(a, "a").join(b, ["b", "fragment"]).select("a", "b", "size_a", "size_b", F.size(F.array_intersect("grams_a", "grams_b")).alias("overlap"))
@@ -170,40 +172,97 @@ def _near_hubs(shared: DataFrame) -> DataFrame:
     return best.select(F.least("set_id", "best.hub").alias("a"), F.greatest("set_id", "best.hub").alias("b")).distinct()
 
 
-def _across_groups(shared: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of different groups that may still be similar.
+def _near_groups(members: DataFrame, percent: int) -> DataFrame:
+    """(a, b): groups that may still hold a similar pair.
 
-    `shared` has (gram, set_id, size, component). Of the set whose first
-    n-grams end earlier, all common n-grams up to that end have been counted,
-    so the count plus the rest of that set bounds the overlap.
+    `members` has (gram, set_id, size, component). Of two similar sets, the one
+    whose first n-grams end earlier has all common ones up to that end among
+    them. So what two groups have in common there, plus the rest of the larger
+    set, bounds every overlap between them.
     """
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [np.stack([c.to_numpy() for c in b.columns], 1) for b in batches]
         rows = np.concatenate([np.empty((0, 4), np.int64), *parts])
-        rows = rows[np.lexsort((rows[:, 3], rows[:, 0]))]
-        gram_ends = np.searchsorted(rows[:, 0], rows[:, 0], side="right")
-        change = np.flatnonzero((rows[1:, [0, 3]] != rows[:-1, [0, 3]]).any(1)) + 1
-        group_ends = np.append(change, len(rows))[np.searchsorted(change, np.arange(len(rows)), side="right")]
-        partners = gram_ends - group_ends  # rows of the same n-gram in later groups
+        rows = rows[np.lexsort((rows[:, 1], rows[:, 0]))]
+        partners = np.searchsorted(rows[:, 0], rows[:, 0], side="right") - np.arange(len(rows)) - 1
         made, start = np.cumsum(partners), 0
         while start < len(rows):
             stop = max(start + 1, int(np.searchsorted(made, (made[start - 1] if start else 0) + 500_000, side="right")))
             left = np.repeat(np.arange(start, stop), partners[start:stop])
             first = np.repeat(np.cumsum(partners[start:stop]) - partners[start:stop], partners[start:stop])
-            right = group_ends[left] + np.arange(len(left)) - first
-            a, b = rows[left, 1:3], rows[right, 1:3]
-            near = (100 * a[:, 1] >= percent * b[:, 1]) & (100 * b[:, 1] >= percent * a[:, 1])
+            a, b = rows[left, 1:], rows[left + 1 + np.arange(len(left)) - first, 1:]
+            near = (100 * a[:, 2] >= percent * b[:, 1]) & (100 * b[:, 2] >= percent * a[:, 1])
             a, b = a[near], b[near]
-            swap = (a[:, 0] > b[:, 0])[:, None]
-            a, b = np.where(swap, b, a), np.where(swap, a, b)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (a[:, 0], b[:, 0], a[:, 1], b[:, 1])], ["a", "b", "size_a", "size_b"])
+            columns = (a[:, 0], b[:, 0], np.minimum(a[:, 1], b[:, 1]), np.maximum(a[:, 2], b[:, 2]))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "low", "high"])
             start = stop
 
-    pairs = shared.select("gram", "set_id", "size", "component").repartition("gram").mapInArrow(pair, "a long, b long, size_a long, size_b long")
-    rest = F.ceil(F.lit(percent) * F.greatest("size_a", "size_b") / 100) - 1
-    least = F.ceil(F.lit(percent) * (F.col("size_a") + F.col("size_b")) / (100 + percent))
-    return pairs.groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("common")).filter(F.col("common") + rest >= least).select("a", "b")
+    sizes = members.groupBy("component").agg(F.min("size").alias("low"), F.max("size").alias("high"))
+    groups = members.select("gram", "component").distinct().join(sizes, "component").select("gram", "component", "low", "high")
+    pairs = groups.repartition("gram").mapInArrow(pair, "a long, b long, low long, high long")
+    rest = F.ceil(F.lit(percent) * F.col("high") / 100)
+    least = F.ceil(F.lit(percent) * (F.col("low") + F.col("high")) / (100 + percent))
+    return pairs.groupBy("a", "b", "low", "high").agg(F.count("*").alias("common")).filter(F.col("common") + rest >= least).select("a", "b")
+
+
+def _links_across(docs: DataFrame, members: DataFrame, firsts: DataFrame, classes, words: int, percent: int) -> DataFrame:
+    """Links (a, b) between different groups: at least one for every two groups that have any.
+
+    The larger of two groups is host, the other visits it. A host's sets and
+    its visitors are both cut into blocks, and each block of one meets each
+    block of the other in a task of its own, which counts overlaps in memory
+    and returns one link per visitor. So tasks stay bounded and no pair of sets
+    becomes a row.
+    """
+    pairs = stored(_near_groups(members, percent), "near-groups")
+    sets = members.select("component", "set_id").distinct()
+    count = sets.groupBy("component").agg(F.count("*").alias("n"))
+    side = lambda name: count.select(F.col("component").alias(name), F.col("n").alias(f"n_{name}"))
+    sized = pairs.join(side("a"), "a").join(side("b"), "b")
+    a_hosts = F.col("n_a") >= F.col("n_b")
+    visits = stored(sized.select(F.when(a_hosts, F.col("a")).otherwise(F.col("b")).alias("host"), F.when(a_hosts, F.col("b")).otherwise(F.col("a")).alias("component"), F.greatest("n_a", "n_b").alias("n_host"), F.least("n_a", "n_b").alias("n")), "visits")
+    blocks = lambda n: F.ceil(n / BLOCK_SETS).cast("int")
+    hosts = visits.groupBy("host").agg(blocks(F.max("n_host")).alias("rows"), blocks(F.sum("n")).alias("columns"))
+
+    wanted = visits.select(F.explode(F.array("host", "component")).alias("component")).distinct()
+    wanted = sets.join(wanted, "component").select("set_id")
+    fragments = stored(_fragments(docs, wanted, firsts, classes, words), "fragments")
+    own = lambda n: F.pmod(F.xxhash64("set_id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    home = sets.withColumnRenamed("component", "host").join(hosts, "host").select("host", "set_id", F.lit(0).alias("visitor"), own("rows").alias("row"), every("columns").alias("column"))
+    guests = visits.select("host", "component").join(sets, "component").join(hosts, "host").select("host", "set_id", F.lit(1).alias("visitor"), own("columns").alias("column"), every("rows").alias("row"))
+
+    def meet(block: pa.Table) -> pa.Table:
+        visitor = block.column("visitor").to_numpy() == 1
+        ids, size = block.column("set_id").to_numpy(), block.column("size").to_numpy()
+        grams = block.column("grams").combine_chunks()
+        length = np.diff(grams.offsets.to_numpy())
+        begin = np.cumsum(length) - length
+        values, owner = grams.flatten().to_numpy(), np.repeat(np.arange(len(ids)), length)
+        hosts, host_of = np.unique(ids[~visitor], return_inverse=True)
+        number = np.zeros(len(ids), np.int64)
+        number[~visitor] = host_of
+        host_size = np.zeros(len(hosts), np.int64)
+        host_size[host_of] = size[~visitor]
+        at_home = ~visitor[owner]
+        order = np.argsort(values[at_home], kind="stable")
+        keys, holders = values[at_home][order], number[owner[at_home]][order]
+        found = []
+        for guest in np.unique(ids[visitor]).tolist():
+            mine = np.flatnonzero(visitor & (ids == guest))
+            own = np.concatenate([values[begin[i] : begin[i] + length[i]] for i in mine])
+            start, stop = np.searchsorted(keys, own, side="left"), np.searchsorted(keys, own, side="right")
+            n = stop - start
+            hits = np.repeat(start - (np.cumsum(n) - n), n) + np.arange(n.sum())
+            overlap = np.bincount(holders[hits], minlength=len(hosts))
+            similar = np.flatnonzero(100 * overlap >= percent * (size[mine[0]] + host_size - overlap))
+            if len(similar):
+                found.append((guest, int(hosts[similar[0]])))
+        return pa.table({"a": pa.array([min(f) for f in found], pa.int64()), "b": pa.array([max(f) for f in found], pa.int64())})
+
+    grid = home.unionByName(guests).join(fragments.select("set_id", "size", "grams"), "set_id")
+    return grid.groupBy("host", "row", "column").applyInArrow(meet, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -224,8 +283,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
 
     links = stored(_linked(docs, _near_hubs(shared), firsts, classes, words, percent), "links")
     groups = connected_components(links.toDF("src", "dst")).toDF("set_id", "component")
-    labelled = shared.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    more = _linked(docs, _across_groups(labelled, percent), firsts, classes, words, percent)
+    members = stored(shared.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")), "grouped-grams")
+    apart = members.groupBy("gram").agg(F.min("component").alias("first"), F.max("component").alias("last")).filter("first != last").select("gram")
+    more = _links_across(docs, members.join(apart, "gram"), firsts, classes, words, percent)
 
     first = firsts.select(F.col("set_id").alias("a"), F.col("doc_id").alias("src")), firsts.select(F.col("set_id").alias("b"), F.col("doc_id").alias("dst"))
     edges = links.union(more).join(first[0], "a").join(first[1], "b").select("src", "dst")
@@ -245,4 +305,4 @@ def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_one_per_group(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """`docs` without the near duplicates of a document with a smaller doc_id. Rows without a doc_id stay."""
     copies = near_duplicate_groups(docs, words, percent).filter("component_id != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(bounded_broadcast(stored(copies, "near-copies")), "doc_id", "left_anti").select(docs.columns)

@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.sizing import bounded_broadcast
 from ..session import input_path
-from .words import id_and_bytes, read_documents, slices
+from .words import id_and_bytes, read_documents, slices, stored
 
 # Stems are the first bytes of lower-case words without ASCII punctuation, hashed to a fixed number of weights.
 STEM_BYTES = 7
@@ -214,4 +215,4 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """`docs` without those scored toxic. Rows without a doc_id stay."""
     toxic = toxicity_scores(docs, fit(docs, labels)).filter(F.col("score") >= threshold).select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(bounded_broadcast(stored(toxic, "toxic-ids")), "doc_id", "left_anti").select(docs.columns)

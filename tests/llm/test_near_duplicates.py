@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from skyledger.llm import near_duplicates
 
 
@@ -24,7 +26,9 @@ def brute_force(rows, k=5):
     return {d: (len(sets[d]), find(d)) for d in sets}
 
 
-def test_equals_brute_force(spark):
+@pytest.mark.parametrize("block", [2, 500])
+def test_equals_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", block)
     rng = random.Random(11)
     word = lambda: "".join(rng.choice("abcdef") for _ in range(rng.randint(1, 5)))
     text = lambda n: [word() for _ in range(n)]
