@@ -194,16 +194,22 @@ def _near_groups(members: DataFrame, percent: int) -> DataFrame:
             a, b = rows[left, 1:], rows[left + 1 + np.arange(len(left)) - first, 1:]
             near = (100 * a[:, 2] >= percent * b[:, 1]) & (100 * b[:, 2] >= percent * a[:, 1])
             a, b = a[near], b[near]
-            columns = (a[:, 0], b[:, 0], np.minimum(a[:, 1], b[:, 1]), np.maximum(a[:, 2], b[:, 2]))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "low", "high"])
             start = stop
+            # Groups that meet in one n-gram often meet in others of the same task, so they are counted here first.
+            order = np.lexsort((b[:, 0], a[:, 0]))
+            a, b = a[order], b[order]
+            new = np.flatnonzero(np.append(True, (a[1:, 0] != a[:-1, 0]) | (b[1:, 0] != b[:-1, 0]))[: len(a)])
+            common = np.diff(np.append(new, len(a)))
+            a, b = a[new], b[new]
+            columns = (a[:, 0], b[:, 0], np.minimum(a[:, 1], b[:, 1]), np.maximum(a[:, 2], b[:, 2]), common)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "low", "high", "common"])
 
     sizes = members.groupBy("component").agg(F.min("size").alias("low"), F.max("size").alias("high"))
     groups = members.select("gram", "component").distinct().join(sizes, "component").select("gram", "component", "low", "high")
-    pairs = groups.repartition("gram").mapInArrow(pair, "a long, b long, low long, high long")
+    pairs = groups.repartition("gram").mapInArrow(pair, "a long, b long, low long, high long, common long")
     rest = F.ceil(F.lit(percent) * F.col("high") / 100)
     least = F.ceil(F.lit(percent) * (F.col("low") + F.col("high")) / (100 + percent))
-    return pairs.groupBy("a", "b", "low", "high").agg(F.count("*").alias("common")).filter(F.col("common") + rest >= least).select("a", "b")
+    return pairs.groupBy("a", "b", "low", "high").agg(F.sum("common").alias("common")).filter(F.col("common") + rest >= least).select("a", "b")
 
 
 def _links_across(docs: DataFrame, members: DataFrame, firsts: DataFrame, classes, words: int, percent: int) -> DataFrame:

@@ -28,9 +28,8 @@ HTTP_OK = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + END
 DIGITS, BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
-def base32_sha1(text: Column) -> Column:
-    """The SHA-1 of a text's UTF-8 bytes in upper-case base 32."""
-    digest = F.sha1(text.cast("binary"))
+def base32(digest: Column) -> Column:
+    """A hexadecimal SHA-1 in upper-case base 32."""
     parts = [F.lpad(F.conv(F.substring(digest, i, 5), 16, 32), 4, "0") for i in range(1, 41, 5)]
     return F.translate(F.concat(*parts), DIGITS, BASE32)
 
@@ -57,7 +56,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     payload are one capture. Line ends in a url are written as %0A.
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.regexp_replace(F.col("url").cast("string"), "[\r\n]", "%0A").alias("url"), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
-    rows = rows.withColumn("digest", base32_sha1(F.col("html")))
+    rows = rows.withColumn("digest", F.sha1(F.col("html").cast("binary")))
     stored = rows.groupBy("digest").agg(F.max("page_id").alias("first_id"))
     rows = rows.join(stored, "digest")
     again = (F.octet_length("html") >= least_revisit_bytes) & (F.col("page_id").isNull() & F.col("first_id").isNotNull() | (F.col("page_id") != F.col("first_id")))
@@ -73,7 +72,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     response = _record(
         {
             "WARC-Type": F.when(revisit, "revisit").otherwise("response"), "WARC-Record-ID": capture, **shared,
-            "WARC-Payload-Digest": F.concat(F.lit("sha1:"), F.col("digest")),
+            "WARC-Payload-Digest": F.concat(F.lit("sha1:"), base32(F.col("digest"))),
             "WARC-Profile": F.when(revisit, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
             "WARC-Refers-To": F.when(revisit, _record_id("capture", F.col("first_id"), F.col("digest"))),
             "Content-Type": "application/http; msgtype=response",
