@@ -28,7 +28,7 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 GROUP_ROWS = 16_384
 # Words remembered per worker with their ids, and the longest word worth remembering.
-KNOWN_WORDS = 800_000
+KNOWN_WORDS = 500_000
 KNOWN_BYTES = 60
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
