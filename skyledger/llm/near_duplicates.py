@@ -126,31 +126,34 @@ def _only_shared(heads: DataFrame) -> DataFrame:
 
 
 def _fragments(docs: DataFrame, sets: DataFrame, firsts: DataFrame, classes, words: int) -> DataFrame:
-    """(set_id, size, fragment, grams) of the given `sets` (set_id)."""
-    wanted = sets.distinct().join(firsts, "set_id").select("doc_id", "set_id")
+    """(set_id, size, fragment, grams) of the given `sets` (set_id), stored: one row per set and fragment."""
+    wanted = sets.distinct().join(firsts, "set_id").select("doc_id", "set_id", "repeated")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows = []
-            for set_id, text in zip(batch.column("set_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
+            for set_id, repeated, text in zip(*(batch.column(c).to_pylist() for c in ("set_id", "repeated", "text")), strict=True):
                 found = shingles(text, words)
                 if np.uint64(xxhash.xxh3_64_intdigest(found.tobytes())).view(np.int64) != set_id:
                     continue  # another row with this doc_id
                 ranks = _ranks(found, classes.value)
                 where = np.minimum(ranks >> np.uint64(FRAGMENT_SHIFT), np.uint64(FRAGMENTS))
                 cuts = np.searchsorted(where, np.arange(FRAGMENTS + 2, dtype=np.uint64))
-                rows += [(set_id, len(ranks), f, ranks[a:b].view(np.int64)) for f, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b]
-            columns = zip(*rows, strict=True) if rows else [[]] * 4
-            types = (pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["set_id", "size", "fragment", "grams"])
+                rows += [(set_id, len(ranks), f, ranks[a:b].view(np.int64), repeated) for f, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b]
+            columns = zip(*rows, strict=True) if rows else [[]] * 5
+            types = (pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.bool_())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["set_id", "size", "fragment", "grams", "repeated"])
 
-    return id_and_bytes(docs).join(bounded_broadcast(wanted), "doc_id").mapInArrow(cut, "set_id long, size long, fragment int, grams array<long>")
+    found = stored(id_and_bytes(docs).join(bounded_broadcast(wanted), "doc_id").mapInArrow(cut, "set_id long, size long, fragment int, grams array<long>, repeated boolean"), "fragments")
+    # Rows that repeat both doc_id and text each give the same fragments, which must count once.
+    once = found.filter("repeated").dropDuplicates(["set_id", "fragment"])
+    return found.filter("NOT repeated").union(once).drop("repeated")
 
 
 def _linked(docs: DataFrame, pairs: DataFrame, firsts: DataFrame, classes, words: int, percent: int) -> DataFrame:
     """The `pairs` (a, b) that are similar: partial overlaps by fragment, summed per pair."""
     pairs = stored(pairs.select("a", "b"), "candidate-pairs")
-    fragments = stored(_fragments(docs, pairs.select(F.explode(F.array("a", "b")).alias("set_id")), firsts, classes, words), "fragments")
+    fragments = _fragments(docs, pairs.select(F.explode(F.array("a", "b")).alias("set_id")), firsts, classes, words)
     a = fragments.select(F.col("set_id").alias("a"), F.col("size").alias("size_a"), "fragment", F.col("grams").alias("grams_a"))
     b = fragments.select(F.col("set_id").alias("b"), F.col("size").alias("size_b"), "fragment", F.col("grams").alias("grams_b"))
     partial = pairs.join(a, "a").join(b, ["b", "fragment"]).select("a", "b", "size_a", "size_b", F.size(F.array_intersect("grams_a", "grams_b")).alias("overlap"))
@@ -233,7 +236,7 @@ def _links_across(docs: DataFrame, members: DataFrame, firsts: DataFrame, classe
 
     wanted = visits.select(F.explode(F.array("host", "component")).alias("component")).distinct()
     wanted = sets.join(wanted, "component").select("set_id")
-    fragments = stored(_fragments(docs, wanted, firsts, classes, words), "fragments")
+    fragments = _fragments(docs, wanted, firsts, classes, words)
     own = lambda n: F.pmod(F.xxhash64("set_id"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     home = sets.withColumnRenamed("component", "host").join(hosts, "host").select("host", "set_id", F.lit(0).alias("visitor"), own("rows").alias("row"), every("columns").alias("column"))
@@ -283,7 +286,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     found = stored(_sets(docs, words), "shingle-sets")
     rows = found.filter("block IS NULL").select("doc_id", "n_shingles", "set_id")
     classes = docs.sparkSession.sparkContext.broadcast(_frequency_classes(found.filter("block IS NOT NULL")))
-    firsts = rows.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
+    firsts = rows.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), (F.count("*") > 1).alias("repeated"))
     heads = _heads(docs.filter("doc_id IS NOT NULL"), classes, words, percent)
     shared = stored(_only_shared(heads).join(firsts.select("set_id", "size"), "set_id"), "shared-grams")
 

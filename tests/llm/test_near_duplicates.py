@@ -60,3 +60,11 @@ def test_odd_tables(spark):
     found = sorted(map(tuple, near_duplicates.near_duplicate_groups(docs).collect()), key=str)
     assert found == [(5, 2, 5), (5, 2, 5), (7, 2, 5), (8, 1, 8), (None, 2, None)]
     assert sorted(r.source or "" for r in near_duplicates.keep_one_per_group(docs).collect()) == ["", "x", "x", "z"]
+
+
+def test_repeated_rows_do_not_raise_similarity(spark):
+    words = [f"w{i}" for i in range(100)]
+    a, b = " ".join(words), " ".join(words[:83] + [f"x{i}" for i in range(17)])  # 79 of 113 runs in common
+    docs = spark.createDataFrame([(1, a), (1, a), (2, b)], "doc_id long, text string")
+    assert sorted(r.component_id for r in near_duplicates.near_duplicate_groups(docs).collect()) == [1, 1, 2]
+    assert sorted(r.doc_id for r in near_duplicates.keep_one_per_group(docs).collect()) == [1, 1, 2]
