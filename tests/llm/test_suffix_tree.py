@@ -1,39 +1,61 @@
 import os
 import random
 import zlib
-from collections import Counter
-from math import log10
+from collections import Counter, defaultdict
+from functools import cache
+from math import log, log10
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.llm import suffix_tree
-from skyledger.llm.suffix_tree import SYMBOLS, SuffixTree
-
-
-def test_automaton_finds_the_longest_context():
-    rng = np.random.default_rng(2)
-    tree = SuffixTree.start()
-    names = {0: ()}
-    stream = rng.choice([0, 2, 3, 4], 5000, p=[0.05, 0.5, 0.3, 0.15]).astype(np.uint8)
-    for _ in range(2):
-        counts = np.bincount(tree.contexts(stream).astype(np.int64) * SYMBOLS + stream, minlength=tree.step.size)
-        counts = tree.with_shorter(counts.reshape(-1, SYMBOLS))
-        context, symbol = np.nonzero(counts >= 40)
-        deep = (tree.length[context] == tree.length.max()) & (symbol != 0)
-        tree = tree.grown(context[deep], symbol[deep])
-    for i in range(1, len(tree.suffix)):  # spell each context by following the steps that make it
-        at = np.argwhere((tree.step == i) & (tree.length[:, None] == tree.length[i] - 1))[0]
-        names[i] = (*names[at[0]], int(at[1]))
-    known = {v: k for k, v in names.items()}
-    text = [0] * 4 + stream.tolist()
-    for i, got in enumerate(tree.contexts(stream).tolist()):
-        past = text[i : i + 4]
-        longest = next(known[tuple(past[k:])] for k in range(5) if tuple(past[k:]) in known)
-        assert got == longest
-    counts = tree.with_shorter(np.bincount(tree.contexts(stream).astype(np.int64) * SYMBOLS + stream, minlength=tree.step.size).reshape(-1, SYMBOLS))
-    assert np.allclose(tree.distributions(counts).sum(1), 1)
+
+
+def by_hand(texts, known):
+    """log10 probability of each text, from dictionaries of all contexts."""
+    clean = [b" ".join(t.lower().split()) + b"\n" for t in texts]
+    follow = defaultdict(Counter)
+    for text in (t for t, k in zip(clean, known, strict=True) if k):
+        for i, byte in enumerate(text):
+            past = b"\n" + text[:i]
+            for depth in range(min(suffix_tree.DEPTH, len(past)) + 1):
+                follow[past[len(past) - depth :]][byte] += 1
+
+    @cache
+    def chances(context):
+        seen = follow[context]
+        total = sum(seen.values())
+        if not context:
+            return [(seen[b] + 1) / (total + 256) for b in range(256)]
+        base = chances(context[1:])
+        gain = sum(n * log(n / total / base[b]) for b, n in seen.items())
+        if total < suffix_tree.LEAST_COUNT or gain < suffix_tree.LEAST_GAIN:
+            return base
+        own = [(seen[b] + suffix_tree.SMOOTHING * base[b]) / (total + suffix_tree.SMOOTHING) for b in range(256)]
+        assert sum(own) == pytest.approx(1)
+        return own
+
+    return [sum(log10(chances((b"\n" + t[:i])[-suffix_tree.DEPTH :])[byte]) for i, byte in enumerate(t)) for t in clean]
+
+
+@pytest.mark.parametrize("frequent", [0, 50, 2_000_000])
+def test_equals_scores_by_hand(spark, monkeypatch, frequent):
+    monkeypatch.setattr(suffix_tree, "FREQUENT_WINDOWS", frequent)
+    rng = random.Random(5)
+    words = ["".join(rng.choice("abcdé") for _ in range(rng.randint(1, 7))) for _ in range(30)]
+    texts = [" ".join(rng.choices(words, k=rng.randint(0, 40))) for _ in range(80)] + ["", "ab \x00 Ж"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in suffix_tree.score_texts(docs, F.col("doc_id") % 4 != 0).collect()}
+    want = by_hand([t.encode() for t in texts], [i % 4 != 0 for i in range(len(texts))])
+    assert [got[i] for i in range(len(texts))] == pytest.approx(want)
+
+
+def test_contexts_count_however_large_the_corpus(spark):
+    # What follows 123 depends on the letter before it, in 30 texts each among four million bytes.
+    rows = [(0, "ab " * 33_000)] * 40 + [(0, "k123m"), (0, "p123n")] * 30 + [(1, "k123m"), (2, "k123n")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    score = {r.doc_id: r.score for r in suffix_tree.score_texts(docs, F.col("doc_id") == 0).collect()}
+    assert score[1] > score[2] + 0.5
 
 
 def test_word_scores_by_hand(spark, monkeypatch):
