@@ -58,6 +58,13 @@ def test_contexts_count_however_large_the_corpus(spark):
     assert score[1] > score[2] + 0.5
 
 
+def test_bytes_of_a_rare_script_are_told_apart(spark):
+    common = " ".join(chr(c) for c in range(33, 127)) + " "
+    docs = spark.createDataFrame([(0, common * 50), (0, "жжжжжжжж ж" * 3), (1, "ж"), (2, "з")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in suffix_tree.score_texts(docs, F.col("doc_id") == 0).collect()}
+    assert score[1] > score[2] + 0.5
+
+
 def test_word_scores_by_hand(spark, monkeypatch):
     monkeypatch.setattr(suffix_tree, "FREQUENT_WORDS", 5)
     rng = random.Random(1)
