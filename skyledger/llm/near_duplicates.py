@@ -34,6 +34,8 @@ COUNTERS = 1 << 22
 COUNTER_BLOCKS = 64
 # How many sets of a group, and how many of its visitors, one task compares.
 BLOCK_SETS = 500
+# How many groups that share an n-gram one task compares with as many others.
+BLOCK_GROUPS = 5000
 # The order's four highest bits hold how frequent an n-gram is; the next three cut the rare ones into fragments.
 CLASS_BITS, FRAGMENT_SHIFT, FRAGMENTS = 60, 57, 8
 
@@ -178,7 +180,9 @@ def _near_hubs(shared: DataFrame) -> DataFrame:
 def _near_groups(members: DataFrame, percent: int) -> DataFrame:
     """(a, b): groups that may still hold a similar pair.
 
-    `members` has (gram, set_id, size, component). Of two similar sets, the one
+    `members` has (gram, n, set_id, size, component), where n sets share the
+    n-gram. The groups of a frequent n-gram are cut into blocks, and every two
+    blocks meet in a cell of their own, which any task can take. Of two similar sets, the one
     whose first n-grams end earlier has all common ones up to that end among
     them. So what two groups have in common there, plus the rest of the larger
     set, bounds every overlap between them.
@@ -186,17 +190,25 @@ def _near_groups(members: DataFrame, percent: int) -> DataFrame:
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [np.stack([c.to_numpy() for c in b.columns], 1) for b in batches]
-        rows = np.concatenate([np.empty((0, 4), np.int64), *parts])
-        rows = rows[np.lexsort((rows[:, 1], rows[:, 0]))]
-        partners = np.searchsorted(rows[:, 0], rows[:, 0], side="right") - np.arange(len(rows)) - 1
+        rows = np.concatenate([np.empty((0, 7), np.int64), *parts])
+        if not len(rows):
+            return
+        rows = rows[np.lexsort((rows[:, 5], rows[:, 2], rows[:, 1], rows[:, 0]))]
+        cell = np.cumsum(np.append(False, (rows[1:, :3] != rows[:-1, :3]).any(1)))
+        # By ascending size, the groups that one can be similar to follow it without a gap.
+        low, high = rows[:, 5], rows[:, 6]
+        span = int(low.max()) + 1
+        partners = np.searchsorted(cell * span + low, cell * span + np.minimum(100 * high // percent, span - 1), side="right") - np.arange(len(rows)) - 1
         made, start = np.cumsum(partners), 0
         while start < len(rows):
             stop = max(start + 1, int(np.searchsorted(made, (made[start - 1] if start else 0) + 500_000, side="right")))
             left = np.repeat(np.arange(start, stop), partners[start:stop])
             first = np.repeat(np.cumsum(partners[start:stop]) - partners[start:stop], partners[start:stop])
-            a, b = rows[left, 1:], rows[left + 1 + np.arange(len(left)) - first, 1:]
-            near = (100 * a[:, 2] >= percent * b[:, 1]) & (100 * b[:, 2] >= percent * a[:, 1])
-            a, b = a[near], b[near]
+            a, b = rows[left], rows[left + 1 + np.arange(len(left)) - first]
+            meet = (a[:, 1] == a[:, 2]) | (a[:, 3] != b[:, 3])  # groups of one block meet in its own cell only
+            a, b = a[meet, 4:], b[meet, 4:]
+            swap = (a[:, 0] > b[:, 0])[:, None]
+            a, b = np.where(swap, b, a), np.where(swap, a, b)
             start = stop
             # Groups that meet in one n-gram often meet in others of the same task, so they are counted here first.
             order = np.lexsort((b[:, 0], a[:, 0]))
@@ -208,8 +220,12 @@ def _near_groups(members: DataFrame, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "low", "high", "common"])
 
     sizes = members.groupBy("component").agg(F.min("size").alias("low"), F.max("size").alias("high"))
-    groups = members.select("gram", "component").distinct().join(sizes, "component").select("gram", "component", "low", "high")
-    pairs = groups.repartition("gram").mapInArrow(pair, "a long, b long, low long, high long, common long")
+    blocks = F.ceil(F.col("n") / BLOCK_GROUPS)
+    groups = members.select("gram", "n", "component").distinct().join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("component"), blocks))
+    cells = groups.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))).select(
+        "gram", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"), "block", "component", "low", "high"
+    )
+    pairs = cells.repartition("gram", "row", "column").mapInArrow(pair, "a long, b long, low long, high long, common long")
     rest = F.ceil(F.lit(percent) * F.col("high") / 100)
     least = F.ceil(F.lit(percent) * (F.col("low") + F.col("high")) / (100 + percent))
     return pairs.groupBy("a", "b", "low", "high").agg(F.sum("common").alias("common")).filter(F.col("common") + rest >= least).select("a", "b")
@@ -293,7 +309,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     links = stored(_linked(docs, _near_hubs(shared), firsts, classes, words, percent), "links")
     groups = connected_components(links.toDF("src", "dst")).toDF("set_id", "component")
     members = stored(shared.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")), "grouped-grams")
-    apart = members.groupBy("gram").agg(F.min("component").alias("first"), F.max("component").alias("last")).filter("first != last").select("gram")
+    apart = members.groupBy("gram").agg(F.min("component").alias("first"), F.max("component").alias("last"), F.count("*").alias("n")).filter("first != last").select("gram", "n")
     more = _links_across(docs, members.join(apart, "gram"), firsts, classes, words, percent)
 
     first = firsts.select(F.col("set_id").alias("a"), F.col("doc_id").alias("src")), firsts.select(F.col("set_id").alias("b"), F.col("doc_id").alias("dst"))

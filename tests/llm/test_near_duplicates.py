@@ -29,6 +29,7 @@ def brute_force(rows, k=5):
 @pytest.mark.parametrize("block", [2, 500])
 def test_equals_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK_SETS", block)
+    monkeypatch.setattr(near_duplicates, "BLOCK_GROUPS", block)
     rng = random.Random(11)
     word = lambda: "".join(rng.choice("abcdef") for _ in range(rng.randint(1, 5)))
     text = lambda n: [word() for _ in range(n)]
