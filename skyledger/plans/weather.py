@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas
@@ -12,7 +12,7 @@ from ..functions.time import shift_zone
 from ..operators.checks import ConstraintViolation, fail_on, require_valid
 from ..operators.intervals import validity_intervals
 from ..operators.keys import latest_per_key
-from ..operators.sizing import maybe_broadcast
+from ..operators.sizing import bounded_broadcast, maybe_broadcast
 from ..sources import station_files as sf
 from .airports import load_stamp
 
@@ -44,25 +44,27 @@ def land(lines: DataFrame, stations: Sequence[str] | None = None, at=None) -> Da
     return out
 
 
-def accepted_observations(lines: DataFrame) -> DataFrame:
-    """Observations of every delivery that would load; a delivery with any bad line is left out.
+def bad_deliveries(lines: DataFrame) -> DataFrame:
+    """Deliveries that hold a line which can't be loaded or repeats a station time.
 
-    Lines are parsed in one narrow pass and hash-partitioned once by
-    (station, local time). That single exchange serves the repeated-time
-    check, the (small) list of bad deliveries and, downstream, the
-    latest-delivery window of staging, which needs the same partitioning.
+    Lines are counted by delivery and time, which combines before the shuffle,
+    so no task gets all lines of a file.
     """
-    p = sf.parse_lines(lines).repartition(*schemas.WEATHER_KEY)
-    same_time = Window.partitionBy(*schemas.WEATHER_KEY, *DELIVERY)
-    p = p.withColumn("_copies", F.count(F.lit(1)).over(same_time))
-    bad = p.filter(
-        F.col("problem").isNotNull() | (F.col("local_time").isNotNull() & (F.col("_copies") > 1))
-    ).select(*DELIVERY).distinct()
-    good = p.join(bad, DELIVERY, "left_anti")
-    return good.select(
-        "file_name", "delivered_at", "line_no", "icao_code", "local_time",
-        "temperature", "w_speed", "max_gws", "w_phenomena",
+    per_time = sf.parse_lines(lines).groupBy(*DELIVERY, "local_time").agg(
+        F.count(F.lit(1)).alias("_copies"), F.max(F.col("problem").isNotNull()).alias("_bad")
     )
+    return per_time.filter("_bad OR (local_time IS NOT NULL AND _copies > 1)").select(*DELIVERY).distinct()
+
+
+def accepted_observations(lines: DataFrame, bad: DataFrame | None = None) -> DataFrame:
+    """Observations of every delivery that would load; a delivery with any bad line is left out.
+
+    The bad deliveries are worked out first: one row per file and delivery,
+    checked to be few before they are broadcast. So the observations
+    themselves are not shuffled here.
+    """
+    bad = bad_deliveries(lines).checkpoint(eager=True) if bad is None else bad
+    return sf.observations(lines).join(bounded_broadcast(bad), DELIVERY, "left_anti")
 
 
 def stage(lines: DataFrame, at=None) -> DataFrame:

@@ -141,14 +141,9 @@ def station_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _delivery_observations(m: Model) -> DataFrame:
-    return sf.observations(m.weather_lines).filter(F.col("local_time").isNotNull())
-
-
 def weather_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations whose values changed between consecutive deliveries of their file."""
-    obs = _delivery_observations(Model(spark, data_dir))
-    obs = obs.dropDuplicates(["file_name", "delivered_at", "icao_code", "local_time"])
+    obs = weather.accepted_observations(Model(spark, data_dir).weather_lines)
     w = Window.partitionBy("file_name", "icao_code", "local_time").orderBy("delivered_at")
     cols = ["temperature", "w_speed", "max_gws", "w_phenomena"]
     prev = obs.select(
@@ -178,7 +173,7 @@ def late_weather_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     as-of lookup of the observation time into a file's records (no pairing
     of observations with deliveries).
     """
-    obs = _delivery_observations(Model(spark, data_dir))
+    obs = weather.accepted_observations(Model(spark, data_dir).weather_lines)
     first = obs.groupBy("file_name", "icao_code", "local_time").agg(
         F.min("delivered_at").alias("first_delivered_at")
     )

@@ -49,11 +49,13 @@ def test_increment_filter_reaches_the_scan(spark, folder):
     assert "carrier_code" in read_schema and "tail_num" not in read_schema
 
 
-def test_staging_shuffles_flights_once_and_by_key(spark, folder):
+@pytest.mark.parametrize("table, spread_by", [("staged", "flight_dt"), ("weather_staged", "icao_code")])
+def test_staging_shuffles_once_and_by_key(spark, folder, table, spread_by):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # the plan that large inputs get
     try:
-        exchanges = [line for line in _plan(Model(spark, folder).staged).splitlines() if "Exchange hashpartitioning" in line]
+        exchanges = [line for line in _plan(getattr(Model(spark, folder), table)).splitlines() if "Exchange hashpartitioning" in line]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-    assert len(exchanges) == 1 and "processed_dttm" not in exchanges[0]
+    assert len(exchanges) == 1 and spread_by in exchanges[0]
+    assert "processed_dttm" not in exchanges[0] and "delivered_at" not in exchanges[0]

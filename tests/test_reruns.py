@@ -7,7 +7,7 @@ import tempfile
 import pytest
 
 from skyledger import schemas
-from skyledger.plans import jobs, weather_reports
+from skyledger.plans import jobs, weather_impact, weather_reports
 from skyledger.plans.model import Model
 from skyledger.streaming import marts as stream_marts
 from skyledger.streaming import weather as stream_weather
@@ -101,3 +101,23 @@ def test_two_observations_at_one_instant_fail_every_reader(spark, inbox):
     _write(spark, _lines([("2024-03-10 02:30", 1, 2, 3), ("2024-03-10 03:30", 1, 2, 3)], FEB), schemas.WEATHER_LINES, inbox, "weather_lines")
     with pytest.raises(Exception, match="one instant"):
         Model(spark, inbox).weather_history.collect()
+
+
+def test_reports_leave_out_rejected_deliveries(spark, inbox):
+    good = _lines([("2024-01-10 05:00", 1, 2, 3), ("2024-01-10 08:00", 1, 2, 3)], FEB)
+    bad = [*_lines([("2024-01-10 05:00", 9, 2, 3), ("2024-01-10 06:00", 1, 2, 3)], MAR), ("KAAA_weather.csv", MAR, 10, '"short"')]
+    _write(spark, good + bad, schemas.WEATHER_LINES, inbox, "weather_lines")
+    assert weather_reports.weather_revisions(spark, inbox).count() == 0
+    assert weather_reports.late_weather_observations(spark, inbox).count() == 0
+
+
+def test_cancelled_flag_is_rounded_before_it_counts(spark, inbox):
+    _write(spark, [_flight("1", FEB, 0.4), _flight("2", FEB, 1.0)], schemas.LANDED_FLIGHTS, inbox, "flight_records")
+    assert [(r.flights, r.cancelled) for r in weather_impact.cancellation_figures_by_load(spark, inbox).collect()] == [(2, 1)]
+
+
+def test_mart_stream_without_cancellations_is_empty(spark, scratch, inbox):
+    _write(spark, [_flight("1", FEB)], schemas.LANDED_FLIGHTS, inbox, "flight_records")
+    _write(spark, _lines([("2024-01-10 05:00", 1, 2, 3)], FEB), schemas.WEATHER_LINES, inbox, "weather_lines")
+    mart = stream_marts.stream_cancelled_with_weather(spark, inbox, scratch + "/mart")
+    assert mart.count() == 0 and mart.columns == stream_marts.MART_COLS
