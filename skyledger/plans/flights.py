@@ -9,6 +9,8 @@ one by one, as the interval replay does.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,15 +82,15 @@ def interval_start_of(ts: str) -> Column:
     return interval_start(ts)
 
 
-def cast_staged(df: DataFrame, stamp: Column) -> DataFrame:
-    """Thirteen measures to INT (half to even), text unchanged, stamp applied."""
+def cast_staged(df: DataFrame, stamp: Column, also: Sequence[str] = ()) -> DataFrame:
+    """Thirteen measures to INT (half to even), text unchanged, stamp applied; columns in `also` follow."""
     cols = []
     for f in schemas.FLIGHT_REPORT.fields:
         if f.name in schemas.FLIGHT_MEASURES:
             cols.append(to_int_half_even(f.name).alias(f.name))
         else:
             cols.append(F.col(f.name))
-    return df.select(*cols, stamp.alias(LOAD))
+    return df.select(*cols, stamp.alias(LOAD), *also)
 
 
 def staged_versions(accepted: DataFrame) -> DataFrame:

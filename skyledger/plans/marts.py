@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import has_text, normalise_phenomenon
-from .model import Model
+from .model import Model, model_of
 
 
 def _mean(c):
@@ -24,9 +24,9 @@ def summarise_cancellations(cww: DataFrame) -> DataFrame:
     )
 
 
-def cancellation_weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def cancellation_weather_summary(spark: SparkSession, source: str | Model) -> DataFrame:
     """How many flights were cancelled at each airport, for which reason, in what weather."""
-    return summarise_cancellations(Model(spark, data_dir).cancelled_with_weather)
+    return summarise_cancellations(model_of(spark, source).cancelled_with_weather)
 
 
 def completed_with_departure_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,9 +34,9 @@ def completed_with_departure_weather(spark: SparkSession, data_dir: str) -> Data
     return Model(spark, data_dir).completed_with_weather
 
 
-def weather_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_delay_summary(spark: SparkSession, source: str | Model) -> DataFrame:
     """Per origin: completed flights with a weather delay reason, and their delay."""
-    c = Model(spark, data_dir).completed
+    c = model_of(spark, source).completed
     wx = F.col("delay_reasons_code").contains("Weather")
     return c.groupBy("origin_airport_dk").agg(
         F.count(F.lit(1)).alias("all_flights"),
@@ -47,9 +47,9 @@ def weather_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def wind_band_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def wind_band_cancellation_rate(spark: SparkSession, source: str | Model) -> DataFrame:
     """Cancellation rate of departures by 5 m/s wind band at the origin."""
-    d = Model(spark, data_dir).departures
+    d = model_of(spark, source).departures
     band = (F.floor(F.col("w_speed") / 5) * 5).cast("double")
     return d.groupBy(band.alias("wind_band")).agg(
         F.count(F.lit(1)).alias("departures"),
@@ -58,9 +58,9 @@ def wind_band_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def cancellations_by_phenomenon(spark: SparkSession, data_dir: str) -> DataFrame:
+def cancellations_by_phenomenon(spark: SparkSession, source: str | Model) -> DataFrame:
     """Cancellations by normalised weather phenomenon at the origin at departure."""
-    cww = Model(spark, data_dir).cancelled_with_weather
+    cww = model_of(spark, source).cancelled_with_weather
     p = normalise_phenomenon("w_phenomena")
     phen = F.when(p.isNull() | (p == ""), F.lit("none")).otherwise(p)
     return cww.groupBy(phen.alias("phenomenon"), "cancellation_code").agg(
@@ -81,9 +81,9 @@ def freezing_weather_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def storm_day_cancellation_lift(spark: SparkSession, data_dir: str, gust: float = 15.0) -> DataFrame:
+def storm_day_cancellation_lift(spark: SparkSession, source: str | Model, gust: float = 15.0) -> DataFrame:
     """Per airport, cancellation rates on storm days (gust >= 15 m/s) against other days."""
-    m = Model(spark, data_dir)
+    m = model_of(spark, source)
     storms = (
         m.weather_history.filter(F.col("max_gws") >= gust)
         .select(F.col("airport_rk").alias("origin_airport_dk"), F.to_date("valid_from_dttm").alias("day"))
@@ -118,9 +118,9 @@ def storm_day_cancellation_lift(spark: SparkSession, data_dir: str, gust: float
     )
 
 
-def weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_coverage(spark: SparkSession, source: str | Model) -> DataFrame:
     """Per airport, how much of its traffic and cancellations match a weather observation."""
-    m = Model(spark, data_dir)
+    m = model_of(spark, source)
     matched, cut = F.col("weather_valid_from").isNotNull(), F.col("cancelled") == 1
     agg = m.departures.groupBy("origin_airport_dk").agg(
         F.count(F.when(~cut, 1)).alias("completed"),

@@ -148,3 +148,8 @@ class Model:
             "dep_delay_min", "delay_reasons_code",
         )
         return self.with_weather(c, "flight_dttm_local")
+
+
+def model_of(spark: SparkSession, source: str | Model) -> Model:
+    """The model that a report reads: that of a folder of raw inputs, or one given as it is."""
+    return source if isinstance(source, Model) else Model(spark, source)

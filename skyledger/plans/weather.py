@@ -69,9 +69,12 @@ def accepted_observations(lines: DataFrame, bad: DataFrame | None = None) -> Dat
 
 def stage(lines: DataFrame, at=None) -> DataFrame:
     """Keyed staging: per (icao_code, local_time) the values of its latest delivery, and which that is."""
-    obs = accepted_observations(lines)
-    latest = latest_per_key(obs, schemas.WEATHER_KEY, "delivered_at")
-    return latest.select(
+    return latest(accepted_observations(lines), at)
+
+
+def latest(observations: DataFrame, at=None) -> DataFrame:
+    """The newest values of each station time, as staged."""
+    return latest_per_key(observations, schemas.WEATHER_KEY, "delivered_at").select(
         "icao_code", "local_time", "temperature", "w_speed", "max_gws", "w_phenomena",
         load_stamp(at).alias("processed_dttm"), "delivered_at",
     )

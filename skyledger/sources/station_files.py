@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import empty_to_null, field, null_safe_concat_ws, split_fields, strip_quotes
+from ..operators.sizing import bounded_broadcast
+from ..session import checkpoint_root
 
 # Lines 1..SKIP_LINES of a file are the preamble (six lines) and the header.
 SKIP_LINES = 7
@@ -143,21 +145,34 @@ def write_clean_export(df: DataFrame, path: str) -> None:
     )
 
 
+def number_lines(lines: DataFrame) -> DataFrame:
+    """(file_name, delivered_at, line_no, line) of texts that were read in splits.
+
+    `lines` also has path, split_start and seq, which rises along each split.
+    It must be stored: counted again from the files, seq could differ. Lines
+    are counted per split and the counts added up in the order of the splits,
+    so a file of any size is numbered without passing through one task.
+    """
+    split = ["path", "split_start"]
+    counts = lines.groupBy(*split).agg(F.min("seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1
+    numbered = lines.join(bounded_broadcast(counts.select(*split, shift.alias("_shift"))), split)
+    return numbered.select("file_name", "delivered_at", (F.col("seq") + F.col("_shift")).cast("int").alias("line_no"), "line")
+
+
 def read_station_texts(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Raw station files from storage as (file_name, delivered_at, line_no, line).
 
-    Each file is read whole (`wholetext`) so that line numbers are exact; the
-    file's modification time stands in for its delivery time.
+    The file's modification time stands in for its delivery time.
     """
-    raw = (
-        spark.read.text(list(paths), wholetext=True)
-        .select(
-            F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("file_name"),
-            F.col("_metadata.file_modification_time").alias("delivered_at"),
-            F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"),
-        )
-    )
-    # A trailing newline yields one empty element that is not a line.
-    return raw.select(
-        "file_name", "delivered_at", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
+    checkpoint_root(spark)
+    raw = spark.read.option("lineSep", "\n").text(list(paths)).select(
+        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("delivered_at"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("seq"),
+        F.col("value").alias("line"),
     )
+    return number_lines(raw.checkpoint(eager=True))

@@ -16,7 +16,7 @@ Parquet has no MERGE or DELETE, so table maintenance is expressed with joins:
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -172,6 +172,22 @@ class Warehouse:
         if fs.exists(p):
             fs.delete(p, True)
 
+    # -- tables of whole partitions --------------------------------------------
+    def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        """Write `rows` in place of the partitions they belong to; others stay."""
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*partition_by).parquet(self._keyed_path(name))
+
+    def read_partitions(self, name: str, schema: T.StructType) -> DataFrame:
+        """Rows of a partitioned table under its declared schema, partition columns included."""
+        if not self._exists(self._keyed_path(name)):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self._keyed_path(name))
+
+    def drop_partition(self, name: str, values: Mapping[str, object]) -> None:
+        """Remove one partition of a table that this warehouse wrote."""
+        self._drop_partition(self._keyed_path(name), list(values), values)
+
     # -- small bookkeeping tables --------------------------------------------
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(name))
