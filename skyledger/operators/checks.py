@@ -84,20 +84,3 @@ def fail_on(df: DataFrame, bad: F.Column, message: str) -> DataFrame:
     """
     keep = F.when(bad, F.raise_error(F.lit(message)).cast("boolean")).otherwise(F.lit(True))
     return df.filter(keep)
-
-
-def apply_defaults(df: DataFrame, defaults: Mapping[str, object], schema=None) -> DataFrame:
-    """Add declared defaults for columns the input omits; present columns keep their NULLs.
-
-    A bulk load that lists every column never fires a default, so this is
-    not a NULL fill: only missing columns are created, typed from `schema`
-    when given.
-    """
-    missing = {c: v for c, v in defaults.items() if c not in df.columns}
-    cols = {}
-    for c, v in missing.items():
-        lit = F.lit(v)
-        if schema is not None and c in schema.fieldNames():
-            lit = lit.cast(schema[c].dataType)
-        cols[c] = lit
-    return df.withColumns(cols) if cols else df

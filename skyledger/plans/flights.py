@@ -111,6 +111,11 @@ def stage(accepted: DataFrame) -> DataFrame:
 
 
 # -- facts ----------------------------------------------------------------------
+def scheduled_departures(staged: DataFrame, dimension: DataFrame, small_dim: bool = False) -> DataFrame:
+    """Staged flights with a known origin and the instant of their scheduled departure."""
+    return _with_origin_zone(staged, dimension, small_dim).withColumn("departure", _departure("to_utc")).drop("_iata", "_zone")
+
+
 def _with_origin_zone(staged: DataFrame, dimension: DataFrame, small_dim: bool) -> DataFrame:
     """Inner join to the dimension on origin IATA code (unknown origins drop)."""
     zones = dimension.select(F.col("iata_code").alias("_iata"), F.col("time_zone").alias("_zone"))
@@ -128,9 +133,9 @@ def _fact_stamp() -> Column:
 
 
 def completed_rows(
-    versions: DataFrame, dimension: DataFrame, direction: str = "to_utc", small_dim: bool = False
+    versions: DataFrame, dimension: DataFrame, direction: str = "to_utc", small_dim: bool = False, also: Sequence[str] = ()
 ) -> DataFrame:
-    """Fact rows of every staged version with flag 0 and a known origin."""
+    """Fact rows of every staged version with flag 0 and a known origin; staged columns in `also` follow."""
     v = _with_origin_zone(versions.filter(F.col("cancelled_flg") == 0), dimension, small_dim)
     return v.select(
         "carrier_flight_num",
@@ -143,13 +148,14 @@ def completed_rows(
         total_delay(*schemas.DELAY_CAUSES).cast("int").alias("dep_delay_min"),
         delay_reasons().alias("delay_reasons_code"),
         _fact_stamp().alias(LOAD),
+        *also,
     )
 
 
 def cancelled_rows(
-    versions: DataFrame, dimension: DataFrame, direction: str = "to_utc", small_dim: bool = False
+    versions: DataFrame, dimension: DataFrame, direction: str = "to_utc", small_dim: bool = False, also: Sequence[str] = ()
 ) -> DataFrame:
-    """Fact rows of every staged version with flag 1 and a known origin."""
+    """Fact rows of every staged version with flag 1 and a known origin; staged columns in `also` follow."""
     v = _with_origin_zone(versions.filter(F.col("cancelled_flg") == 1), dimension, small_dim)
     return v.select(
         "carrier_flight_num",
@@ -159,6 +165,7 @@ def cancelled_rows(
         "carrier_code",
         "cancellation_code",
         _fact_stamp().alias(LOAD),
+        *also,
     )
 
 

@@ -13,7 +13,6 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from .. import schemas
 from ..functions.time import interval_end
@@ -28,10 +27,7 @@ from .model import Model
 
 MART_KEY = schemas.CANCELLED_KEY
 LOAD_VERSIONS, FILES = "stg_flight_loads", "taken_files"
-FILE_KEY = ["source", "icao_code", "arrived_at"]
-LISTED_FILES = T._parse_datatype_string(
-    "source string, icao_code string, arrived_at timestamp, data_rows long, accepted boolean, new_keys long, changed_keys long, applied boolean"
-)
+FILE_KEY = schemas.FILE_KEY
 FACTS = (
     (jobs.COMPLETED, flights.completed_rows, schemas.COMPLETED_KEY, "flight_dttm_local"),
     (jobs.CANCELLED, flights.cancelled_rows, schemas.CANCELLED_KEY, "sched_dttm_local"),
@@ -84,7 +80,7 @@ class StoredWarehouse:
     # -- files taken in ----------------------------------------------------------
     def files(self) -> DataFrame:
         """One row per file taken in; icao_code is '' for flights."""
-        return self.wh.read(FILES, LISTED_FILES)
+        return self.wh.read(FILES, schemas.TAKEN_FILES)
 
     def _untaken(self, files: DataFrame) -> DataFrame:
         """Those of `files` whose rows have not reached all tables."""
@@ -133,7 +129,7 @@ class StoredWarehouse:
 
     def _versions(self) -> DataFrame:
         """What each accepted load gave for each flight: staged columns, landed_at and load."""
-        return self.wh.read_partitions(LOAD_VERSIONS, VERSIONS)
+        return self.wh.read_partitions(LOAD_VERSIONS, schemas.LOAD_VERSIONS)
 
     def _flight_effects(self, given: DataFrame) -> DataFrame:
         values = [c for c in flights.REPORT_COLS if c not in flights.KEY]
@@ -157,7 +153,7 @@ class StoredWarehouse:
         values = schemas.WEATHER_MEASURES
         seen = weather.accepted_observations(lines, bad).checkpoint(eager=True)
         rows = seen.select(*schemas.WEATHER_KEY, F.col("delivered_at").alias("arrived_at"), F.col("delivered_at").alias("version"), content(values).alias("_content"))
-        stored = self.wh.read(jobs.STG_WEATHER, STAGED_WEATHER).select(*schemas.WEATHER_KEY, content(values).alias("_old"), F.col("delivered_at").alias("_version"))
+        stored = self.wh.read(jobs.STG_WEATHER, schemas.STAGED_WEATHER).select(*schemas.WEATHER_KEY, content(values).alias("_old"), F.col("delivered_at").alias("_version"))
         self._list(files.drop("file_name"), bad.select(station, F.col("delivered_at").alias("arrived_at")), count_effects(rows, stored, schemas.WEATHER_KEY))
         jobs._upsert_weather(self.wh, weather.latest(seen))
         touched = self.model.weather_staged.join(F.broadcast(files.select("icao_code").distinct()), "icao_code", "left_semi")  # one row per station file
@@ -219,10 +215,6 @@ class StoredWarehouse:
         return out
 
 
-VERSIONS = T.StructType([*schemas.STAGED_FLIGHTS.fields, T.StructField("landed_at", T.TimestampType()), T.StructField("load", T.StringType())])
-STAGED_WEATHER = T.StructType([*schemas.LANDED_WEATHER.fields, T.StructField("delivered_at", T.TimestampType())])
-
-
 def load_name(ts: str | Column) -> Column:
     """Name of the partition that holds what a load gave."""
     return F.date_format(ts, "yyyyMMdd'T'HHmmss.SSSSSS")

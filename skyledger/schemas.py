@@ -9,7 +9,7 @@ NTZ = T.TimestampNTZType()
 
 
 def _struct(spec: str) -> T.StructType:
-    kinds = {"STRING": S, "INT": I, "DOUBLE": D, "TIMESTAMP": TS, "TIMESTAMP_NTZ": NTZ}
+    kinds = {"STRING": S, "INT": I, "DOUBLE": D, "TIMESTAMP": TS, "TIMESTAMP_NTZ": NTZ, "BIGINT": T.LongType(), "BOOLEAN": T.BooleanType(), "BINARY": T.BinaryType()}
     fields = []
     for item in spec.split(","):
         name, kind = item.split()
@@ -41,6 +41,13 @@ LANDED_FLIGHTS = T.StructType(FLIGHT_REPORT.fields + [T.StructField("processed_d
 
 # Measures that arrive as doubles and are staged as integers.
 FLIGHT_MEASURES = [f.name for f in FLIGHT_REPORT.fields if f.dataType == D]
+# Values that the landing table gives to columns a report file lacks; the others become NULL.
+FLIGHT_DEFAULTS = {c: "0" for c in FLIGHT_MEASURES} | {
+    c: "''" for c in (
+        "carrier_code", "tail_num", "carrier_flight_num", "scheduled_dep_tm", "actual_dep_tm", "wheels_off_tm",
+        "wheels_on_tm", "scheduled_arr_tm", "actual_arr_tm", "cancellation_code",
+    )
+}
 FLIGHT_KEY = ["flight_dt", "scheduled_dep_tm", "carrier_code", "carrier_flight_num"]
 DELAY_CAUSES = [
     "carrier_delay_min",
@@ -55,12 +62,34 @@ STAGED_FLIGHTS = T.StructType(
     + [T.StructField("processed_dttm", TS)]
 )
 
+# What each accepted load gave for each flight, stored per load.
+LOAD_VERSIONS = T.StructType([*STAGED_FLIGHTS.fields, T.StructField("landed_at", TS), T.StructField("load", S)])
+
+# Files taken in, with what became of them.
+TAKEN_FILES = _struct(
+    "source STRING, icao_code STRING, arrived_at TIMESTAMP, data_rows BIGINT, accepted BOOLEAN,"
+    "new_keys BIGINT, changed_keys BIGINT, applied BOOLEAN"
+)
+FILE_KEY = ["source", "icao_code", "arrived_at"]
+
+# Counts and sketches of an airport's flights in one month.
+MONTH_SUMMARIES = _struct(
+    "origin_code STRING, flights BIGINT, cancelled BIGINT, weather_cancelled BIGINT, tails BINARY, delays BINARY,"
+    "year INT, month INT"
+)
+
 WEATHER_LINES = _struct("file_name STRING, delivered_at TIMESTAMP, line_no INT, line STRING")
 
 LANDED_WEATHER = _struct(
     "icao_code STRING, local_time TIMESTAMP, temperature DOUBLE, w_speed DOUBLE,"
     "max_gws DOUBLE, w_phenomena STRING, processed_dttm TIMESTAMP"
 )
+# The same with the delivery that each staged row comes from.
+STAGED_WEATHER = T.StructType([*LANDED_WEATHER.fields, T.StructField("delivered_at", TS)])
+# Landed lines before they are numbered: the split of the file they stand in, and their order in it.
+SPLIT_LINES = _struct(
+    "file_name STRING, delivered_at TIMESTAMP, path STRING, split_start BIGINT, line STRING, seq BIGINT, _batch INT"
+)
 WEATHER_KEY = ["icao_code", "local_time"]
 WEATHER_MEASURES = ["temperature", "w_speed", "max_gws", "w_phenomena"]
 
@@ -91,6 +120,9 @@ COMPLETED_FLIGHTS = _struct(
 )
 COMPLETED_KEY = ["carrier_flight_num", "flight_dttm_local", "origin_airport_dk", "carrier_code"]
 
+# Minutes by cause of each completed flight, kept beside the fact.
+COMPLETED_CAUSES = T.StructType([f for f in COMPLETED_FLIGHTS.fields if f.name in COMPLETED_KEY] + [T.StructField(c, I) for c in DELAY_CAUSES])
+
 CANCELLED_FLIGHTS = _struct(
     "carrier_flight_num STRING, sched_dttm_local TIMESTAMP, origin_airport_dk STRING,"
     "dest_airport_dk STRING, carrier_code STRING, cancellation_code STRING,"

@@ -2,12 +2,13 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.operators.checks import apply_defaults
 from skyledger.sources import csv_files
 from skyledger.sources import station_files as sf
+from skyledger.sources.declared import DeclaredTable
 
 
 def test_csv_empty_versus_quoted_empty(spark, scratch):
@@ -25,8 +26,7 @@ def test_flight_month_file_round_trip(spark, scratch, data_root):
     out = os.path.join(scratch, "T_REPORT-2024-01")
     report = month.select(*[f.name for f in schemas.FLIGHT_REPORT.fields])
     report.write.option("header", True).option("quote", '"').option("escape", '"').option("emptyValue", '""').csv(out)
-    paths = csv_files.period_paths(os.path.join(scratch, "T_REPORT-{period}"), ["2024-01"])
-    back = csv_files.read_csv(spark, paths, schemas.FLIGHT_REPORT)
+    back = csv_files.read_csv(spark, out, schemas.FLIGHT_REPORT)
     assert back.exceptAll(report).count() == 0 and report.exceptAll(back).count() == 0
 
 
@@ -47,7 +47,30 @@ def test_station_text_files_parse_like_delivered_lines(spark, scratch, data_root
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_defaults_only_for_missing_columns(spark):
-    df = spark.createDataFrame([(1, None)], "a int, b string")
-    out = apply_defaults(df, {"b": "", "c": 0}, schema=spark.createDataFrame([], "a int, b string, c double").schema)
-    assert out.collect()[0].asDict() == {"a": 1, "b": None, "c": 0.0}
+def test_large_station_file_is_numbered_across_splits(spark, scratch):
+    texts = [f"line {i}" + "\r" * (i % 7 == 0) + "x" * (i % 50) for i in range(1, 3000)] + ["", "last"]
+    for name in ("KAAA_weather.csv", "KBBB_weather.csv"):
+        with open(f"{scratch}/{name}", "w", newline="") as f:
+            f.write("".join(t + "\n" for t in texts))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        lines = sf.read_station_texts(spark, [f"{scratch}/KAAA_weather.csv", f"{scratch}/KBBB_weather.csv"])
+        got = lines.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len({r.task for r in got}) > 10
+    for name in ("KAAA_weather.csv", "KBBB_weather.csv"):
+        assert [r.line for r in sorted((r for r in got if r.file_name == name), key=lambda r: r.line_no)] == texts
+    assert {r.line_no for r in got} == set(range(1, len(texts) + 1))
+
+
+def test_declared_defaults_and_widths(spark, scratch):
+    schema = spark.createDataFrame([], "a int, b string, c double, d string").schema
+    table = DeclaredTable(spark, f"{scratch}/declared", schema, {"b": "''", "c": "0"}, {"d": 3})
+    table.insert(spark.createDataFrame([("abc", 1)], "d string, a int"))
+    table.insert(spark.createDataFrame([(2, None, None)], "a int, b string, c double"))
+    assert sorted(map(tuple, table.read().collect())) == [(1, "", 0.0, "abc"), (2, None, None, None)]
+    with pytest.raises(Exception, match="EXCEED_LIMIT_LENGTH"):
+        table.insert(spark.createDataFrame([("abcd", 3)], "d string, a int"))
+    assert table.read().count() == 2
