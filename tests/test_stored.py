@@ -4,7 +4,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from skyledger import schemas
 from skyledger.plans import stored
 from skyledger.plans.model import Model
 
@@ -30,11 +29,37 @@ def test_advancing_equals_building_at_once(spark, scratch, data_root):
     assert "weather_lines" not in plan and "scheduled_dep_tm" not in plan
 
 
-def test_landing_from_files_equals_landing_from_tables(spark, scratch, data_root):
-    src = spark.read.parquet(f"{data_root}/sf0.001/flight_records.parquet")
-    stamp = src.agg(F.min("processed_dttm")).first()[0]
-    load = src.filter(F.col("processed_dttm") == stamp)
-    path = os.path.join(scratch, "report")
-    load.select(*[f.name for f in schemas.FLIGHT_REPORT.fields]).write.option("header", True).option("escape", '"').option("emptyValue", '""').csv(path)
-    landed = stored.StoredWarehouse(spark, scratch + "/wh").land_flight_file(path, stamp)
-    assert _rows(landed, ()) == _rows(load.select(*landed.columns), ())
+def test_withdrawn_load_leaves_no_trace(spark, scratch, data_root):
+    data, left = f"{data_root}/sf0.01", f"{scratch}/left"
+    os.makedirs(left)
+    for table in ("airport_directory", "weather_lines"):
+        os.symlink(f"{data}/{table}.parquet", f"{left}/{table}.parquet")
+    landed = spark.read.parquet(f"{data}/flight_records.parquet")
+    stamp = landed.filter("processed_dttm < '2024-06-01'").agg(F.max("processed_dttm")).first()[0]
+    landed.filter(F.col("processed_dttm") != F.lit(stamp)).write.parquet(f"{left}/flight_records.parquet")
+    report = {r.table_name: r for r in stored.withdraw_flight_load(spark, data, root=f"{scratch}/warehouse").collect()}
+    store, full = stored.StoredWarehouse(spark, f"{scratch}/warehouse"), Model(spark, left)
+    want = dict(stage_flights=full.staged, build_completed_flights=full.completed, build_cancelled_flights=full.cancelled, cancelled_base=full.cancelled_base(), cancelled_with_weather=full.cancelled_with_weather)
+    assert report.keys() == want.keys()
+    for name, df in want.items():
+        assert _rows(store.tables()[name][0]) == _rows(df), name
+        r = report[name]
+        assert r.rows_before == r.removed + r.restored + r.unchanged and r.rows_after == r.restored + r.unchanged == df.count()
+    assert report["stage_flights"].restored > 0
+    before = _rows(store.fingerprints(), ())
+    store.withdraw_load(stamp)
+    assert _rows(store.fingerprints(), ()) == before
+
+
+def test_reports_from_stored_tables_equal_those_from_landed_rows(spark, scratch, data_root):
+    data = f"{data_root}/sf0.001"
+    totals = {r.report_name: r for r in stored.refresh_reports(spark, data, root=scratch).collect()}
+    store = stored.StoredWarehouse(spark, scratch)
+    assert {r.cancelled for name, r in totals.items() if name != "weather_delay_summary"} == {store.model.cancelled_with_weather.count()}
+    rounded = lambda df: df.select(*[F.round(c, 9).alias(c) if kind == "double" else c for c, kind in df.dtypes])
+    for name, (report, _) in stored.REPORTS.items():
+        rows = store.wh.read(f"report_{name}")
+        assert _rows(rounded(rows)) == _rows(rounded(report(spark, data))), name
+        assert totals[name].row_count == rows.count()
+    again = {r.report_name: r for r in stored.write_reports(store).collect()}
+    assert again == totals
