@@ -70,9 +70,11 @@ def find_exponent(shares: DataFrame, max_passes: float | None = MAX_PASSES, entr
     return high if target is None else low
 
 
-def mixture(docs: DataFrame, max_passes: float | None = MAX_PASSES, entropy_share: float | None = None, block_tokens: int = BLOCK_TOKENS, seed: int = 0) -> DataFrame:
+def mixture(docs: DataFrame, max_passes: float | None = MAX_PASSES, entropy_share: float | None = None, block_tokens: int = BLOCK_TOKENS, seed: int = 0, row: Column | None = None) -> DataFrame:
     """(doc_id, source, n_tokens, pass, weight, block, place): one row per use of a document.
 
+    With `row`, a column of that name tells which row of `docs` is used.
+
     Tokens are words. `weight` is the source's share of the mixture, `place`
     in [0, 1) orders the whole mixture and `block` numbers its blocks. A null
     source is a source of its own. Every document is used at least once; the
@@ -80,7 +82,8 @@ def mixture(docs: DataFrame, max_passes: float | None = MAX_PASSES, entropy_shar
     Repeated rows are used like any other. Documents without words have no
     share and pass once. Other columns are ignored.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("_source"), word_count(F.col("text").cast("string")).alias("n_tokens"))
+    which = [] if row is None else [row.alias("row")]
+    rows = docs.select(*which, F.col("doc_id").cast("long").alias("doc_id"), "source", F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("_source"), word_count(F.col("text").cast("string")).alias("n_tokens"))
     rows = stored(rows, "document-tokens")
     sources = rows.groupBy("_source").agg(F.sum("n_tokens").alias("tokens"))
     total = sources.agg(F.sum("tokens")).first()[0] or 0
@@ -105,6 +108,7 @@ def mixture(docs: DataFrame, max_passes: float | None = MAX_PASSES, entropy_shar
     place = F.coalesce((F.col("pass") * F.col("tokens") + start) / (F.col("passes") * F.col("tokens")), F.lit(0.0))
     blocks = max(1, round(budget / block_tokens))
     return used.filter(fits).select(
+        *(["row"] if which else []),
         "doc_id", "source", "n_tokens", "pass", F.coalesce("weight", F.lit(0.0)).alias("weight"),
         F.least(F.floor(place * blocks), F.lit(blocks - 1)).cast("long").alias("block"), place.alias("place"),
     )
@@ -116,7 +120,9 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_to_weights(docs: DataFrame, max_passes: float = MAX_PASSES) -> DataFrame:
-    """`docs` with each row as often as the mixture uses it. Needs distinct doc_ids; rows without one stay once."""
-    uses = mixture(docs, max_passes).groupBy("doc_id").agg(F.count("*").cast("int").alias("_uses"))
-    often = docs.join(uses.filter("_uses > 1"), "doc_id", "left").withColumn("_use", F.explode(F.sequence(F.lit(1), F.coalesce("_uses", F.lit(1)))))
-    return often.select(docs.columns)
+    """`docs` with each row as often as the mixture uses it. Rows that repeat, or share a doc_id, count one by one."""
+    numbered = stored(docs.select(F.struct([F.col(c) for c in docs.columns]).alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    uses = mixture(numbered.select("row", "doc.doc_id", "doc.source", "doc.text"), max_passes, row=F.col("row"))
+    often = uses.groupBy("row").agg(F.count("*").cast("int").alias("uses")).filter("uses > 1")
+    each = numbered.join(often, "row", "left").select("doc", F.explode(F.sequence(F.lit(1), F.coalesce("uses", F.lit(1)))))
+    return each.select("doc.*")

@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .words import id_and_bytes, read_documents, slices
+from .words import id_and_bytes, lasting, read_documents, slices
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
@@ -30,6 +30,8 @@ GROUP_ROWS = 16_384
 # Words remembered per worker with their ids, and the longest word worth remembering.
 KNOWN_WORDS = 500_000
 KNOWN_BYTES = 60
+# Text whose words are held at once.
+SLICE_BYTES = 1_000_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -50,27 +52,21 @@ class WordTokenizer:
 
     def _encode(self, words: list[bytes]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        return [array("I", e.ids).tobytes() for e in found]
 
     def ids(self, texts: list[bytes]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
         split = [t.split() for t in texts]
         if len(self.known) > KNOWN_WORDS:  # frequent words come up early, so the first half is worth keeping
             self.known = dict(islice(self.known.items(), KNOWN_WORDS // 2))
-        new = list({w for words in split for w in words if w not in self.known})
         known = self.known
-        rare = {}
-        for word, ids in zip(new, self._encode(new), strict=True):
-            (known if len(word) <= KNOWN_BYTES else rare)[word] = ids
-        if rare:
-            known = known | rare
-        return [b"".join(map(known.__getitem__, words)) for words in split]
-
-
-@lru_cache(maxsize=1)
-def word_tokenizer(definition: str) -> WordTokenizer:
-    """One tokenizer a worker process, so that its words outlive a task."""
-    return WordTokenizer(definition)
+        new = list(set().union(*split).difference(known))
+        known.update(zip(new, self._encode(new), strict=True))
+        ids = [b"".join(map(known.__getitem__, words)) for words in split]
+        for word in new:
+            if len(word) > KNOWN_BYTES:
+                del known[word]
+        return ids
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, length: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
@@ -80,9 +76,9 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, length: int = SEQUENCE_TO
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(tokenizer_json)
+        tokenizer = lasting(tokenizer_json, WordTokenizer)
         end, width = np.array([end_id], "<u4").tobytes(), 4 * length
-        for batch in slices(batches):
+        for batch in slices(batches, SLICE_BYTES, keep=True):
             rows = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokenizer.ids(batch.column("text").to_pylist()), strict=True):
                 ids += end

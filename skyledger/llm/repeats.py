@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .words import id_and_bytes, read_documents, run_hashes, slices, stored, word_hashes
@@ -91,6 +91,12 @@ def _shared(pairs: DataFrame, key: str) -> DataFrame:
     return pairs.join(spread.select(key), key)
 
 
+def text_key(text: Column) -> Column:
+    """Tells texts apart; null and empty ones are the same."""
+    text = F.coalesce(text.cast("string"), F.lit(""))
+    return F.xxhash64(text, F.length(text))
+
+
 def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """(doc_id, n_words, n_removed, kept): one row per row of `docs`.
 
@@ -99,8 +105,12 @@ def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     rows that share a doc_id don't count as earlier than one another. Other
     columns of `docs` are ignored.
     """
-    same = F.xxhash64("text", F.length("text"))
-    texts = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select(same.alias("copy"), F.col("doc_id").cast("long").alias("doc_id"))
+    return _cleaned(docs, min_words).drop("text_key")
+
+
+def _cleaned(docs: DataFrame, min_words: int) -> DataFrame:
+    """What `without_repeats` gives, with the key of each row's text."""
+    texts = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select(text_key(F.col("text")).alias("copy"), F.col("doc_id").cast("long").alias("doc_id"))
     copies = stored(_in_earlier(texts, "copy"), "repeated-texts")
     marks = stored(_landmarks(docs, min_words).join(copies.select("doc_id"), "doc_id", "left_anti"), "landmarks")
     marks = _shared(marks, "landmark").groupBy("doc_id").agg(F.collect_list("landmark").alias("landmarks"))
@@ -128,12 +138,12 @@ def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                     words = [w for w, covered in zip(words, np.cumsum(edges), strict=False) if not covered]
                 n_removed.append(n_words[-1] - len(words))
                 kept.append(b" ".join(words))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string()), batch.column("text_key")], ["doc_id", "n_words", "n_removed", "kept", "text_key"])
 
     whole = id_and_bytes(docs.select("doc_id", "text")).join(drop, "doc_id", "left")
-    key = F.xxhash64(F.col("text").cast("string"), F.length(F.col("text").cast("string")))
-    whole = whole.select("doc_id", "text", "windows", F.coalesce(F.array_contains("copies", key), F.lit(False)).alias("is_copy"))
-    return whole.mapInArrow(keep, "doc_id long, n_words long, n_removed long, kept string")
+    whole = whole.withColumn("text_key", text_key(F.col("text")))
+    whole = whole.select("doc_id", "text", "windows", "text_key", F.coalesce(F.array_contains("copies", F.col("text_key")), F.lit(False)).alias("is_copy"))
+    return whole.mapInArrow(keep, "doc_id long, n_words long, n_removed long, kept string, text_key long")
 
 
 def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,9 +154,16 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """`docs` with repeated passages cut from their texts; documents left without a word go.
 
-    A text that loses nothing stays as it is. Needs distinct, non-null doc_ids.
+    A text that loses nothing stays as it is. Each row gives at most one row,
+    also where doc_ids repeat; rows that share one lose what an earlier
+    doc_id holds, not what they have in common.
     """
-    found = without_repeats(docs, min_words).filter("n_removed > 0").select("doc_id", "kept")
-    kept = docs.join(found.withColumnRenamed("kept", "_kept"), "doc_id", "left").filter("_kept IS NULL OR _kept != ''")
-    text = F.coalesce("_kept", "text")
-    return kept.select(*[text.alias(c) if c == "text" else F.when(F.col("_kept").isNull(), F.col(c)).otherwise(F.length(text)).cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else F.col(c) for c in docs.columns])
+    key = lambda doc_id, text: F.struct(doc_id.cast("long").alias("doc_id"), text.alias("text"))
+    # One row per doc_id and text, so that the join never multiplies rows.
+    found = _cleaned(docs, min_words).filter("n_removed > 0")
+    found = found.groupBy(key(F.col("doc_id"), F.col("text_key")).alias("key")).agg(F.first("kept").alias("kept"))
+    row = F.struct([F.col(c) for c in docs.columns])
+    both = docs.select(row.alias("row"), key(F.col("doc_id"), text_key(F.col("text"))).alias("key")).join(found, "key", "left").filter("kept IS NULL OR kept != ''")
+    text, field = F.coalesce("kept", "row.text"), lambda c: F.col("row").getField(c)
+    changed = {"text": text, "n_chars": F.when(F.col("kept").isNull(), field("n_chars")).otherwise(F.length(text)).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {"text": text}
+    return both.select(*[changed.get(c, field(c)).alias(c) for c in docs.columns])

@@ -1,8 +1,8 @@
 """Find toxic passages and score documents by them.
 
-Every word's stem gets a log-odds weight: how much likelier it is in toxic
+Every word gets a log-odds weight: how much likelier it is in toxic
 than in clean documents, with a Dirichlet prior drawn from all labelled text
-so that rare stems stay near zero. A linear-time scan over the weights finds
+so that rare words stay near zero. A linear-time scan over the weights finds
 every maximal-scoring passage. How high a passage must score to mean anything
 follows from extreme-value statistics: in clean text of n words, the expected
 number of passages that score s or more is density * n * exp(-rate * s). A
@@ -12,6 +12,7 @@ probability on labelled documents that the weights have not seen.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,8 +26,7 @@ from ..operators.sizing import bounded_broadcast
 from ..session import input_path
 from .words import id_and_bytes, read_documents, slices, stored
 
-# Stems are the first bytes of lower-case words without ASCII punctuation, hashed to a fixed number of weights.
-STEM_BYTES = 7
+# Lower-case words without ASCII punctuation are hashed to a fixed number of weights.
 WEIGHTS = 1 << 20
 # The weights are learnt from at most this many labelled documents, the calibration from a third as many.
 TRAINING_ROWS = 60_000
@@ -41,9 +41,23 @@ TAIL_SCORE = 1.0
 _LETTERS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
 
-def stem_codes(text: bytes) -> np.ndarray:
-    stems = [w[:STEM_BYTES] for w in text.lower().translate(_LETTERS).split()]
-    return np.fromiter(map(zlib.crc32, stems), np.int64, len(stems)) % WEIGHTS
+# Characters of three or more bytes: scripts that mostly write whole clauses without a space.
+_UNSPACED = re.compile(b"[\xe0-\xf4]")
+
+
+def _pairs(word: bytes) -> list[bytes]:
+    """Every two neighbouring characters of a word in a script without spaces; other words are left whole."""
+    if not _UNSPACED.search(word):
+        return [word]
+    letters = word.decode("utf-8", "replace")
+    return [letters[i : i + 2].encode() for i in range(max(1, len(letters) - 1))]
+
+
+def word_codes(text: bytes) -> np.ndarray:
+    words = text.lower().translate(_LETTERS).split()
+    if _UNSPACED.search(text):
+        words = [pair for word in words for pair in _pairs(word)]
+    return np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % WEIGHTS
 
 
 def _smoothed(toxic: np.ndarray, clean: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -52,7 +66,7 @@ def _smoothed(toxic: np.ndarray, clean: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def log_odds(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
-    """Log-odds ratio of each stem under a Dirichlet prior; 0 where it isn't significant."""
+    """Log-odds ratio of each word under a Dirichlet prior; 0 where it isn't significant."""
     if not toxic.any() or not clean.any():
         return np.zeros(len(toxic), np.float32)
     a, b = _smoothed(toxic, clean)
@@ -95,7 +109,7 @@ class ToxicityModel:
     slope: float = 0.0
 
     def passages(self, text: bytes) -> tuple[int, list[tuple[int, int, float]]]:
-        codes = stem_codes(text)
+        codes = word_codes(text)
         return len(codes), maximal_segments(self.weights[codes] - np.float32(DRIFT))
 
     def significance(self, score: float, n: int) -> float:
@@ -144,7 +158,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxici
         seen = np.zeros((2, WEIGHTS), np.int64)
         for batch in slices(batches):
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
-                np.add.at(seen[toxic], stem_codes(text), 1)
+                np.add.at(seen[toxic], word_codes(text), 1)
         used = np.flatnonzero(seen.any(0))
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[1, used]), pa.array(seen[0, used])], ["code", "toxic", "clean"])
 
@@ -178,7 +192,8 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """(doc_id, score, passages) for every row of `docs`.
 
     `passages` lists the significant toxic passages by first word, number of
-    words and significance. Null and empty texts have none and get the score
+    words and significance; in scripts without spaces, pairs of characters count
+    as words. Null and empty texts have none and get the score
     of documents without evidence. Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # WEIGHTS numbers, whatever the corpus

@@ -6,7 +6,8 @@ feed and carriage return, which is how `bytes.split()` cuts UTF-8 text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 
 from ..session import configure, input_path, new_run_root
 
+T = TypeVar("T")
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
@@ -28,8 +31,25 @@ def id_and_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     return docs.select(F.col(key).cast("long").alias(key), F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary").alias("text"))
 
 
-def slices(batches: Iterator[pa.RecordBatch], max_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
-    """The same rows in pieces of about `max_bytes` of text, so that lists of words stay small."""
+_lasting: dict[str, object] = {}
+
+
+def lasting(definition: str, make: Callable[[str], T]) -> T:
+    """What `make` builds from `definition`, kept in this worker process from task to task."""
+    if definition not in _lasting:
+        _lasting.clear()
+        _lasting[definition] = make(definition)
+    return _lasting[definition]
+
+
+def slices(batches: Iterator[pa.RecordBatch], max_bytes: int = 4_000_000, keep: bool = False) -> Iterator[pa.RecordBatch]:
+    """The same rows in pieces of about `max_bytes` of text, so that lists of words stay small.
+
+    Workers are used again by later steps, so what earlier tasks left to last
+    is freed, unless `keep` says that it is still needed.
+    """
+    if not keep:
+        _lasting.clear()
     for batch in batches:
         if not batch.num_rows:
             continue

@@ -48,3 +48,17 @@ def test_odd_tables(spark):
     assert len(got) == 4 and all(0 <= r.score < 0.5 and r.passages == [] for r in got)
     assert toxicity.drop_toxic(docs, labels).count() == 4
     assert toxicity.toxicity_scores(docs.limit(0), model).count() == 0
+
+
+def test_words_are_read_to_their_end(spark):
+    # Made-up clauses: random characters, with one of two words somewhere after a long start.
+    rng = random.Random(6)
+    clause = lambda n: "".join(chr(0x4E00 + rng.randrange(300)) for _ in range(n))
+    rows = [(i, clause(60) + ("龘龙" if i % 2 else "龐龑") + clause(5), i % 2) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs, docs.select("doc_id", "toxic"))
+    start = clause(60)
+    tests = [(1, start + "龘龙"), (2, start + "龐龑"), (3, start)]
+    scores = {r.doc_id: r.score for r in toxicity.toxicity_scores(spark.createDataFrame(tests, "doc_id long, text string"), model).collect()}
+    assert scores[1] > 0.5 > max(scores[2], scores[3])
+    assert len(set(toxicity.word_codes("непонятный непонятливый Wörterbuch Wörtersee".encode()).tolist())) == 4
