@@ -29,24 +29,25 @@ def nodes_of(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component): component = smallest node id reachable, edges undirected.
 
-    Min-label propagation; each round every node takes the smallest label
-    among itself and its neighbours. Rounds are bounded by the diameter.
+    Each round has two steps. First every node passes its greater neighbours
+    on to the smallest one it knows; then its smaller neighbours, itself
+    included. Edges so gather in stars around the smallest ids, and the number
+    of rounds grows with the logarithm of the longest chain, not its length.
     """
-    e = edges.select("src", "dst").distinct()
-    und = e.union(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    und = und.checkpoint(eager=True)
-    labels = nodes_of(e).select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for i in count(1):
-        offers = und.join(labels, und.src == labels.node).select(F.col("dst").alias("node"), "label")
-        new = labels.union(offers).groupBy("node").agg(F.min("label").alias("label"))
-        new = new.checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "node").filter(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
+    nodes = nodes_of(edges).filter("node IS NOT NULL").checkpoint(eager=True)
+    links = edges.filter("src != dst").select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct().checkpoint(eager=True)
+    state = None
+    while True:
+        both = links.union(links.select("v", "u"))
+        least = both.groupBy("u").agg(F.min("v").alias("_v")).select("u", F.least("u", "_v").alias("least"))
+        greater = both.join(least, "u").filter("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
+        least = greater.groupBy("u").agg(F.min("v").alias("least"))
+        smaller = greater.join(least, "u").filter("v != least").select(F.col("v").alias("u"), F.col("least").alias("v"))
+        links = smaller.union(least).distinct().checkpoint(eager=True)
+        before, state = state, links.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if state == before:
             break
-    return labels
+    return nodes.join(links.toDF("node", "least"), "node", "left").select("node", F.coalesce("least", "node").alias("label"))
 
 
 def shortest_hops(edges: DataFrame, start: str) -> DataFrame:

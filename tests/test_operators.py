@@ -114,3 +114,15 @@ def test_graph_components_hops_and_rank(spark):
     for a in nodes:
         assert abs(ranks[a] - r[a]) / r[a] < 1e-6
     assert abs(sum(ranks.values()) - 1.0) < 1e-9
+
+
+def test_components_of_long_chains_take_few_rounds(spark, monkeypatch):
+    rng = random.Random(1)
+    ids = rng.sample(range(10_000), 1000)
+    chain = list(zip(ids, ids[1:]))
+    others = [(20_000, 20_001), (20_001, 20_002), (20_002, 20_000), (30_000, 30_000), (40_000, 40_001), (40_001, 40_000)]
+    rounds, checkpoint = [], type(spark.range(1)).checkpoint
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda df, eager=True: rounds.append(1) or checkpoint(df, eager))
+    got = {r.node: r.label for r in graph.connected_components(spark.createDataFrame(chain + others, "src long, dst long")).collect()}
+    assert got == {i: min(ids) for i in ids} | {20_000: 20_000, 20_001: 20_000, 20_002: 20_000, 30_000: 30_000, 40_000: 40_000, 40_001: 40_000}
+    assert len(rounds) - 2 < 20
