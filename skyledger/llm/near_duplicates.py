@@ -79,8 +79,11 @@ def _frequency_classes(counts: DataFrame) -> np.ndarray:
     for row in counts.groupBy("block").applyInArrow(add, "block int, total binary").toLocalIterator():
         total[row.block] = np.frombuffer(row.total, np.int64)
     usual = np.median(total)
-    excess = (total.ravel() - usual) / (4 * np.sqrt(usual) + 2)
-    return np.clip(np.ceil(np.log2(np.maximum(excess, 1))) + (excess > 1), 0, 15).astype(np.uint8)
+    classes = np.empty(total.shape, np.uint8)
+    for block, counters in enumerate(total):  # one at a time, as the driver has little memory
+        excess = (counters - usual) / (4 * np.sqrt(usual) + 2)
+        classes[block] = np.clip(np.ceil(np.log2(np.maximum(excess, 1))) + (excess > 1), 0, 15)
+    return classes.ravel()
 
 
 def _ranks(sets: np.ndarray, classes: np.ndarray) -> np.ndarray:

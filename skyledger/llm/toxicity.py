@@ -30,6 +30,8 @@ from .words import id_and_bytes, read_documents, slices, stored
 WEIGHTS = 1 << 20
 # The weights are learnt from at most this many labelled documents, the calibration from a third as many.
 TRAINING_ROWS = 60_000
+# Words seen less often in labelled text have no weight, as nothing significant can be said of them.
+LEAST_SEEN = 3
 # The prior counts as this share of each class's tokens, spread like all labelled text.
 PRIOR_SHARE = 0.05
 LEAST_Z = 3.0
@@ -165,13 +167,19 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxici
     texts = id_and_bytes(docs)
     # Both samples are bounded by `rows`, so they can be sent to every task.
     counts = texts.join(F.broadcast(chosen[0]), "doc_id").mapInArrow(count, "code long, toxic long, clean long")
-    counts = counts.groupBy("code").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).toPandas()
-    seen = np.zeros((2, WEIGHTS))
-    seen[:, counts["code"]] = counts[["clean", "toxic"]].to_numpy().T
-    model = ToxicityModel(log_odds(seen[1], seen[0]))
-    if model.weights.any():
-        usual = _smoothed(seen[1], seen[0])[1]
-        model.rate = decay_rate(model.weights - DRIFT, usual / usual.sum())
+    counts = stored(counts.groupBy("code").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "word-counts")
+    frequent = F.col("toxic") + F.col("clean") >= LEAST_SEEN
+    # At most WEIGHTS rows. Rare words are added up in one row of their own, which is neutral.
+    seen = counts.filter(frequent).toPandas()
+    rare = counts.filter(~frequent).agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.coalesce(F.sum("clean"), F.lit(0))).first()
+    toxic, clean = (np.append(seen[c].to_numpy(np.float64), n) for c, n in zip(("toxic", "clean"), rare, strict=True))
+    weights = log_odds(toxic, clean)
+    weights[-1] = 0
+    model = ToxicityModel(np.zeros(WEIGHTS, np.float32))
+    model.weights[seen["code"]] = weights[:-1]
+    if weights.any():
+        usual = _smoothed(toxic, clean)[1]
+        model.rate = decay_rate(weights - DRIFT, usual / usual.sum())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
