@@ -113,19 +113,24 @@ def _only_shared(heads: DataFrame) -> DataFrame:
     """Distinct rows of `heads` whose n-gram occurs in two or more sets."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.empty((0, 2), np.int64)]
-        for batch in batches:
-            pairs.append(np.stack([c.to_numpy() for c in batch.columns], 1))
-        rows = np.concatenate(pairs)
-        rows = rows[np.lexsort((rows[:, 1], rows[:, 0]))]
-        new = np.ones(len(rows), bool)
-        new[1:] = (rows[1:] != rows[:-1]).any(1)
-        rows = rows[new]
-        same = rows[1:, 0] == rows[:-1, 0]
-        rows = rows[np.append(same, False) | np.append(False, same)] if len(rows) else rows
-        for at in range(0, len(rows), 100_000):
-            part = rows[at : at + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part[:, 0]), pa.array(part[:, 1])], ["gram", "set_id"])
+        # A partition is held as two columns that are put in order one at a time, which halves the memory it takes.
+        table = pa.Table.from_batches(batches, pa.schema([("gram", pa.int64()), ("set_id", pa.int64())]))
+        columns = [table.column(c).to_numpy() for c in ("gram", "set_id")]
+        del table
+        order = np.lexsort((columns[1], columns[0]))
+        for i in (0, 1):
+            columns[i] = columns[i][order]
+        del order
+        gram, ids = columns
+        del columns
+        same = gram[1:] == gram[:-1]
+        new = np.append(True, ~same | (ids[1:] != ids[:-1]))[: len(gram)]
+        gram, ids = gram[new], ids[new]
+        same = gram[1:] == gram[:-1]
+        shared = np.flatnonzero(np.append(same, False) | np.append(False, same)) if len(gram) else gram
+        for at in range(0, len(shared), 100_000):
+            part = shared[at : at + 100_000]
+            yield pa.RecordBatch.from_arrays([pa.array(gram[part]), pa.array(ids[part])], ["gram", "set_id"])
 
     return heads.repartition("gram").mapInArrow(keep, heads.schema)
 
