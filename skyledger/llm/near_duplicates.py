@@ -67,22 +67,20 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _frequency_classes(counts: DataFrame) -> np.ndarray:
-    """0 for counters at the usual level, up to 15 for those far above it."""
+    """0 for counters at the usual level of their block, up to 15 for those far above it."""
 
-    def add(block: pa.Table) -> pa.Table:
+    def classify(block: pa.Table) -> pa.Table:
         total = np.zeros(COUNTERS // COUNTER_BLOCKS, np.int64)
-        for part in block.column("counts").to_pylist():
-            total += np.frombuffer(part, np.uint16)
-        return pa.table({"block": block.column("block")[:1], "total": pa.array([total.tobytes()], pa.binary())})
-
-    total = np.zeros((COUNTER_BLOCKS, COUNTERS // COUNTER_BLOCKS), np.int64)
-    for row in counts.groupBy("block").applyInArrow(add, "block int, total binary").toLocalIterator():
-        total[row.block] = np.frombuffer(row.total, np.int64)
-    usual = np.median(total)
-    classes = np.empty(total.shape, np.uint8)
-    for block, counters in enumerate(total):  # one at a time, as the driver has little memory
-        excess = (counters - usual) / (4 * np.sqrt(usual) + 2)
-        classes[block] = np.clip(np.ceil(np.log2(np.maximum(excess, 1))) + (excess > 1), 0, 15)
+        for part in block.column("counts"):
+            total += np.frombuffer(part.as_buffer(), np.uint16)
+        usual = np.median(total)
+        excess = (total - usual) / (4 * np.sqrt(usual) + 2)
+        classes = np.clip(np.ceil(np.log2(np.maximum(excess, 1))) + (excess > 1), 0, 15).astype(np.uint8)
+        return pa.table({"block": block.column("block")[:1], "classes": pa.array([classes.tobytes()], pa.binary())})
+
+    classes = np.zeros((COUNTER_BLOCKS, COUNTERS // COUNTER_BLOCKS), np.uint8)
+    for row in counts.groupBy("block").applyInArrow(classify, "block int, classes binary").toLocalIterator():
+        classes[row.block] = np.frombuffer(row.classes, np.uint8)
     return classes.ravel()
 
 
@@ -136,53 +134,56 @@ def _only_shared(heads: DataFrame) -> DataFrame:
 
 
 def _fragments(docs: DataFrame, sets: DataFrame, firsts: DataFrame, classes, words: int) -> DataFrame:
-    """(set_id, size, fragment, grams) of the given `sets` (set_id), stored: one row per set and fragment."""
-    wanted = sets.distinct().join(firsts, "set_id").select("doc_id", "set_id", "repeated")
+    """`sets` (set_id, any others; no set twice) with size, fragment and grams, stored: one row per set and fragment."""
+    wanted = sets.join(firsts.select("doc_id", "set_id", "repeated"), "set_id")
+    carried = [f for f in wanted.schema if f.name != "doc_id"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows = []
-            for set_id, repeated, text in zip(*(batch.column(c).to_pylist() for c in ("set_id", "repeated", "text")), strict=True):
+            for row, (set_id, text) in enumerate(zip(batch.column("set_id").to_pylist(), batch.column("text").to_pylist(), strict=True)):
                 found = shingles(text, words)
                 if np.uint64(xxhash.xxh3_64_intdigest(found.tobytes())).view(np.int64) != set_id:
                     continue  # another row with this doc_id
                 ranks = _ranks(found, classes.value)
                 where = np.minimum(ranks >> np.uint64(FRAGMENT_SHIFT), np.uint64(FRAGMENTS))
                 cuts = np.searchsorted(where, np.arange(FRAGMENTS + 2, dtype=np.uint64))
-                rows += [(set_id, len(ranks), f, ranks[a:b].view(np.int64), repeated) for f, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b]
-            columns = zip(*rows, strict=True) if rows else [[]] * 5
-            types = (pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.bool_())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["set_id", "size", "fragment", "grams", "repeated"])
+                rows += [(row, len(ranks), f, ranks[a:b].view(np.int64)) for f, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b]
+            columns = zip(*rows, strict=True) if rows else [[]] * 4
+            row, *made = [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64())), strict=True)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(f.name).take(row) for f in carried), *made], [*(f.name for f in carried), "size", "fragment", "grams"])
 
-    found = stored(id_and_bytes(docs).join(bounded_broadcast(wanted), "doc_id").mapInArrow(cut, "set_id long, size long, fragment int, grams array<long>, repeated boolean"), "fragments")
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in carried) + ", size long, fragment int, grams array<long>"
+    found = stored(id_and_bytes(docs).join(bounded_broadcast(wanted), "doc_id").mapInArrow(cut, schema), "fragments")
     # Rows that repeat both doc_id and text each give the same fragments, which must count once.
     once = found.filter("repeated").dropDuplicates(["set_id", "fragment"])
     return found.filter("NOT repeated").union(once).drop("repeated")
 
 
-def _linked(docs: DataFrame, pairs: DataFrame, firsts: DataFrame, classes, words: int, percent: int) -> DataFrame:
-    """The `pairs` (a, b) that are similar: partial overlaps by fragment, summed per pair."""
-    pairs = stored(pairs.select("a", "b"), "candidate-pairs")
-    fragments = _fragments(docs, pairs.select(F.explode(F.array("a", "b")).alias("set_id")), firsts, classes, words)
-    a = fragments.select(F.col("set_id").alias("a"), F.col("size").alias("size_a"), "fragment", F.col("grams").alias("grams_a"))
-    b = fragments.select(F.col("set_id").alias("b"), F.col("size").alias("size_b"), "fragment", F.col("grams").alias("grams_b"))
-    partial = pairs.join(a, "a").join(b, ["b", "fragment"]).select("a", "b", "size_a", "size_b", F.size(F.array_intersect("grams_a", "grams_b")).alias("overlap"))
-    total = partial.groupBy("a", "b", "size_a", "size_b").agg(F.sum("overlap").alias("overlap"))
-    return total.filter(100 * F.col("overlap") >= percent * (F.col("size_a") + F.col("size_b") - F.col("overlap"))).select("a", "b")
+def _linked(docs: DataFrame, hubs: DataFrame, firsts: DataFrame, classes, words: int, percent: int) -> DataFrame:
+    """(a, b): each set of `hubs` (set_id, hub) that is similar to its hub: partial overlaps by fragment, summed per pair."""
+    hubs = stored(hubs, "hubs")
+    central = hubs.select(F.col("hub").alias("set_id")).distinct().withColumn("central", F.lit(True))
+    fragments = _fragments(docs, hubs.join(central, "set_id", "full"), firsts, classes, words)
+    own = fragments.filter("central").select(F.col("set_id").alias("hub"), "fragment", F.col("size").alias("hub_size"), F.col("grams").alias("hub_grams"))
+    partial = fragments.filter("hub IS NOT NULL").join(own, ["hub", "fragment"]).select("set_id", "hub", "size", "hub_size", F.size(F.array_intersect("grams", "hub_grams")).alias("overlap"))
+    total = partial.groupBy("set_id", "hub", "size", "hub_size").agg(F.sum("overlap").alias("overlap"))
+    return total.filter(100 * F.col("overlap") >= percent * (F.col("size") + F.col("hub_size") - F.col("overlap"))).select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
 
 
-def _near_hubs(shared: DataFrame) -> DataFrame:
-    """(a, b): each set with the one hub it shares the most first n-grams with.
+def _near_hubs(shared: DataFrame, percent: int) -> DataFrame:
+    """(set_id, hub): each set with the one hub of similar size it shares the most first n-grams with.
 
     The hub of an n-gram is the set with the most shared n-grams among those
     that hold it: the likeliest origin of the others. Sets with little in
     common with their hub are left to the comparison across groups.
     """
     degree = shared.groupBy("set_id").agg(F.count("*").alias("degree"))
-    hubs = shared.join(degree, "set_id").groupBy("gram").agg(F.max(F.struct("degree", "set_id")).alias("hub"))
-    common = shared.join(hubs, "gram").filter("set_id != hub.set_id").groupBy("set_id", "size", F.col("hub.set_id").alias("hub")).agg(F.count("*").alias("common"))
+    hubs = shared.join(degree, "set_id").groupBy("gram").agg(F.max(F.struct("degree", "set_id", "size")).alias("hub"))
+    alike = 100 * F.least("size", "hub.size") >= percent * F.greatest("size", "hub.size")
+    common = shared.join(hubs, "gram").filter(alike & (F.col("set_id") != F.col("hub.set_id"))).groupBy("set_id", "size", F.col("hub.set_id").alias("hub")).agg(F.count("*").alias("common"))
     best = common.filter("40 * common >= size").groupBy("set_id").agg(F.max(F.struct("common", "hub")).alias("best"))
-    return best.select(F.least("set_id", "best.hub").alias("a"), F.greatest("set_id", "best.hub").alias("b")).distinct()
+    return best.select("set_id", "best.hub")
 
 
 def _near_groups(members: DataFrame, percent: int) -> DataFrame:
@@ -259,7 +260,7 @@ def _links_across(docs: DataFrame, members: DataFrame, firsts: DataFrame, classe
     hosts = visits.groupBy("host").agg(blocks(F.max("n_host")).alias("rows"), blocks(F.sum("n")).alias("columns"))
 
     wanted = visits.select(F.explode(F.array("host", "component")).alias("component")).distinct()
-    wanted = sets.join(wanted, "component").select("set_id")
+    wanted = sets.join(wanted, "component").select("set_id").distinct()
     fragments = _fragments(docs, wanted, firsts, classes, words)
     own = lambda n: F.pmod(F.xxhash64("set_id"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
@@ -310,15 +311,18 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     found = stored(_sets(docs, words), "shingle-sets")
     rows = found.filter("block IS NULL").select("doc_id", "n_shingles", "set_id")
     classes = docs.sparkSession.sparkContext.broadcast(_frequency_classes(found.filter("block IS NOT NULL")))
+    # Tables that several later steps read are stored, as each step would otherwise shuffle them anew.
     firsts = rows.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), (F.count("*") > 1).alias("repeated"))
+    firsts = stored(firsts, "distinct-sets")
     heads = _heads(docs.filter("doc_id IS NOT NULL"), classes, words, percent)
     shared = stored(_only_shared(heads).join(firsts.select("set_id", "size"), "set_id"), "shared-grams")
 
-    links = stored(_linked(docs, _near_hubs(shared), firsts, classes, words, percent), "links")
+    links = stored(_linked(docs, _near_hubs(shared, percent), firsts, classes, words, percent), "links")
     groups = connected_components(links.toDF("src", "dst")).toDF("set_id", "component")
     members = stored(shared.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")), "grouped-grams")
     apart = members.groupBy("gram").agg(F.min("component").alias("first"), F.max("component").alias("last"), F.count("*").alias("n")).filter("first != last").select("gram", "n")
-    more = _links_across(docs, members.join(apart, "gram"), firsts, classes, words, percent)
+    members = stored(members.join(apart, "gram"), "groups-that-meet")
+    more = stored(_links_across(docs, members, firsts, classes, words, percent), "links-across")
 
     first = firsts.select(F.col("set_id").alias("a"), F.col("doc_id").alias("src")), firsts.select(F.col("set_id").alias("b"), F.col("doc_id").alias("dst"))
     edges = links.union(more).join(first[0], "a").join(first[1], "b").select("src", "dst")
