@@ -3,6 +3,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from skyledger.llm import quality
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -44,3 +46,10 @@ def test_odd_tables(spark):
     none = spark.createDataFrame([(None,)], "doc_id long")
     assert {r.doc_id: r.kept for r in quality.judge_quality(docs, none).collect()} == {1: False, 2: True}
     assert quality.judge_quality(docs.limit(0), none).count() == 0
+
+
+def test_every_trusted_document_shapes_the_model(spark):
+    # Each of these texts, made up for the test, is trusted, so none has words that trusted texts lack.
+    text = F.when(F.col("id") % 1000 == 0, F.array_join(F.transform(F.sequence(F.lit(1), F.lit(60)), lambda i: F.concat_ws("-", "id", i)), " ")).otherwise("a b")
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    assert quality.judge_quality(docs, docs).agg(F.min("score")).first()[0] == 0
