@@ -117,3 +117,9 @@ def test_fact_checks_fail_even_when_key_columns_are_not_read(spark):
         flights.completed_fact(flights.staged_versions(flights.accepted_rows(_frame(spark, [_row()]))), airports.dimension_rows(no_zone)).select(
             "dest_airport_dk"
         ).collect()
+
+
+def test_rows_of_a_load_are_compared_by_hash(spark):
+    rows = _frame(spark, [_row(tail=t) for t in (None, "", "")])
+    assert flights.distinct_load_rows(rows).columns == [flights.LOAD, *flights.KEY, "row"]
+    assert [r.distinct_rows for r in flights.key_conflicts(rows).collect()] == [2]
