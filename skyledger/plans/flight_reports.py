@@ -220,10 +220,8 @@ def flight_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load: rows, distinct rows, exact repeats and conflicting keys."""
     fr = Model(spark, data_dir).flight_records
-    d = fl.distinct_load_rows(fr)
-    per_key = d.groupBy("processed_dttm", *KEY).agg(F.count(F.lit(1)).alias("n"))
-    by_load_keys = per_key.groupBy("processed_dttm").agg(
-        F.sum("n").alias("distinct_rows"), _count_if(F.col("n") > 1).alias("conflicting_keys")
+    by_load_keys = fl.distinct_rows_per_key(fr).groupBy("processed_dttm").agg(
+        F.sum("distinct_rows").alias("distinct_rows"), _count_if(F.col("distinct_rows") > 1).alias("conflicting_keys")
     )
     rows = fr.groupBy("processed_dttm").agg(F.count(F.lit(1)).alias("rows"))
     out = rows.join(by_load_keys, "processed_dttm", "left")
