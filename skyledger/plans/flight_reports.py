@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.time import flight_date, flight_wall_time, wall_to_utc
-from ..operators.keys import first_per_key
 from . import flights as fl
 from .model import Model
 
@@ -263,9 +262,9 @@ def flight_revision_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights carried by two or more accepted loads, with status and value changes."""
     fr = Model(spark, data_dir).flight_records
     accepted = fl.accepted_rows(fr)
-    others = [c for c in fl.REPORT_COLS if c not in KEY]
-    per_load = first_per_key(accepted, [*KEY, "processed_dttm"], [F.col("processed_dttm")])
-    per_load = per_load.withColumn("_row", F.struct(*others))
+    # Of the other columns only a hash is needed: it tells whether a flight's versions differ.
+    rows = accepted.select("processed_dttm", *KEY, "cancelled_flg", fl.row_hash().alias("_row"))
+    per_load = rows.dropDuplicates([*KEY, "processed_dttm"])
     first = F.min_by("cancelled_flg", "processed_dttm")
     last = F.max_by("cancelled_flg", "processed_dttm")
     agg = per_load.groupBy(*KEY).agg(
@@ -274,7 +273,7 @@ def flight_revision_log(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("processed_dttm").alias("last_landed"),
         first.alias("first_cancelled_flg"),
         last.alias("last_cancelled_flg"),
-        (~F.min("_row").eqNullSafe(F.max("_row"))).alias("values_changed"),
+        (F.min("_row") != F.max("_row")).alias("values_changed"),
     )
     return agg.filter(F.col("loads") >= 2)
 
