@@ -1,10 +1,13 @@
 """Keyed upserts, whole-table publishes and replays over stored tables."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.plans import jobs
 from skyledger.plans.model import Model
+from skyledger.session import checkpoint_root
 from skyledger.sources.warehouse import Warehouse
 
 
@@ -69,3 +72,13 @@ def test_weather_replay_equals_full_build(spark, scratch, data_root):
     cols = ["airport_rk", "w_speed", "max_gws", "t_deg", "w_phenomena", "valid_from_dttm", "valid_to_dttm"]
     got = _rows(replay.wh.read(jobs.DDS_WEATHER, schemas.WEATHER_HISTORY), cols)
     assert got == _rows(Model(spark, data).weather_history, cols)
+
+
+def test_a_first_batch_is_written_once_and_leaves_no_copy(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    kept = lambda: {f for _, folders, _ in os.walk(checkpoint_root(spark).removeprefix("file:")) for f in folders if f.startswith("rdd-")}
+    before = kept()
+    wh.upsert("t", spark.range(10).selectExpr("id", "id % 2 AS part"), ["id"], ["part"])
+    wh.upsert("t", spark.range(5, 15).selectExpr("id", "id % 2 AS part"), ["id"], ["part"])
+    assert wh.read("t").count() == 15
+    assert kept() == before and os.listdir(f"{scratch}/_batches") == []
