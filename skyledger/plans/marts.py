@@ -70,7 +70,9 @@ def cancellations_by_phenomenon(spark: SparkSession, source: str | Model) -> Dat
 
 def freezing_weather_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departure delay of completed flights that left in snow or freezing weather."""
-    c = Model(spark, data_dir).completed_with_weather
+    m = Model(spark, data_dir)
+    # The lookup carries every column it is given.
+    c = m.with_weather(m.completed.select("origin_airport_dk", "flight_dttm_local", "dep_delay_min"), "flight_dttm_local", ["w_phenomena"])
     low = F.lower(F.col("w_phenomena"))
     wintry = F.coalesce(low.contains("snow") | low.contains("freezing"), F.lit(False))
     return c.groupBy("origin_airport_dk").agg(
