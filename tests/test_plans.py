@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.functions.time import in_interval
-from skyledger.plans import flight_reports, marts
+from skyledger.plans import flight_reports, marts, weather_impact
 from skyledger.plans.model import Model
 from skyledger.sources import inputs
 
@@ -59,3 +59,8 @@ def test_staging_shuffles_once_and_by_key(spark, folder, table, spread_by):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert len(exchanges) == 1 and spread_by in exchanges[0]
     assert "processed_dttm" not in exchanges[0] and "delivered_at" not in exchanges[0]
+
+
+def test_weather_lookups_carry_only_what_reports_read(spark, folder):
+    assert "origin_city_name" not in _plan(weather_impact.arrival_weather_delays(spark, folder))
+    assert "delay_reasons_code" not in _plan(marts.freezing_weather_delays(spark, folder))
