@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import configure, input_path, new_run_root
+from ..session import configure, input_path, stored
 
 T = TypeVar("T")
 
@@ -83,14 +83,3 @@ def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     for i in range(length):
         out = out * np.uint64(0x9E3779B97F4A7C15) + hashes[i : i + n]
     return mixed(out)
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """`df` written once under the session's shared folder and read back.
-
-    Later steps read the table instead of repeating the work behind it, also
-    after an executor is lost.
-    """
-    path = new_run_root(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import flight_wall_time, wall_to_utc
-from ..session import new_run_root
-from .model import WEATHER_COLS, Model
+from ..session import new_run_root, stored
+from .flights import KEY
+from .model import Model
 
 # Phenomenon keywords turned into indicator features.
 PHENOMENA_WORDS = ["snow", "rain", "freezing", "fog", "thunder", "storm", "drizzle", "ice", "blizzard", "squall"]
@@ -102,7 +103,8 @@ def cancellation_risk_scores(
     Only the weather observed by departure, the airport and the hour are used.
     """
     m = Model(spark, data_dir)
-    d = departures(m).checkpoint(eager=True)
+    d = departures(m).select("carrier_flight_num", "departure_utc", "origin_airport_dk", "hour_s", "label", *WEATHER_FEATURES)
+    d = stored(d, "departures")
     cut = F.lit(split).cast("timestamp")
     train = d.filter(F.col("departure_utc") < cut)
     score = d.filter((F.col("departure_utc") >= cut) & (F.col("departure_utc") < F.add_months(cut, 1)))
