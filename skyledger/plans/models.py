@@ -142,7 +142,8 @@ def arrival_delay_model(
         F.col("origin_airport_dk").isNotNull()
     )
     ops = m.staged.filter((F.col("cancelled_flg") == 0) & F.col("arr_delay_min").isNotNull())
-    ops = ops.withColumnRenamed("origin_code", "origin_airport_dk").join(zones, "origin_airport_dk")
+    ops = ops.withColumnRenamed("origin_code", "origin_airport_dk").select(*KEY, "origin_airport_dk", "dest_code", "arr_delay_min")
+    ops = ops.join(zones, "origin_airport_dk")
     ops = ops.withColumn(
         "departure_utc", wall_to_utc(flight_wall_time("flight_dt", "scheduled_dep_tm"), F.col("time_zone"))
     )
@@ -152,11 +153,12 @@ def arrival_delay_model(
             "hour_s": F.substring("scheduled_dep_tm", 1, 2),
             "label": F.col("arr_delay_min").cast("double"),
         }
-    ).checkpoint(eager=True)
+    )
+    cats = ["origin_airport_dk", "dest_code", "carrier_code", "hour_s"]
+    d = stored(d.select(*KEY, "origin_airport_dk", "dest_code", "departure_utc", "arr_delay_min", "hour_s", "label", *WEATHER_FEATURES, *DAY_FEATURES), "operated-flights")
     cut = F.lit(split).cast("timestamp")
     train = d.filter(F.col("departure_utc") < cut)
     test = d.filter(F.col("departure_utc") >= cut)
-    cats = ["origin_airport_dk", "dest_code", "carrier_code", "hour_s"]
     assembler = VectorAssembler(
         inputCols=WEATHER_FEATURES + DAY_FEATURES + [f"{c}_oh" for c in cats], outputCol="features"
     )
