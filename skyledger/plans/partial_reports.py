@@ -25,8 +25,8 @@ def land_reports(spark: SparkSession, folder: str, location: str) -> DataFrame:
     """
     table = DeclaredTable(configure(spark), location, schemas.LANDED_FLIGHTS, schemas.FLIGHT_DEFAULTS)
     layouts = defaultdict(list)
-    for file in csv_files.header_columns(spark, folder).collect():  # one row per delivered file
-        layouts[tuple(file["columns"])].append(file["path"])
+    for path, columns in csv_files.header_columns(spark, folder).items():
+        layouts[tuple(columns)].append(path)
     for columns, paths in layouts.items():
         unknown = set(columns) - set(schemas.FLIGHT_REPORT.fieldNames())
         if unknown:

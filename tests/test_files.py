@@ -74,3 +74,10 @@ def test_declared_defaults_and_widths(spark, scratch):
     with pytest.raises(Exception, match="EXCEED_LIMIT_LENGTH"):
         table.insert(spark.createDataFrame([("abcd", 3)], "d string, a int"))
     assert table.read().count() == 2
+
+
+def test_header_columns_of_compressed_files(spark, scratch):
+    spark.createDataFrame([(1, "x")], "a int, b string").coalesce(1).write.option("header", True).csv(f"{scratch}/in/n=1", compression="gzip")
+    spark.createDataFrame([(1, "x,y")], "`c d` int, b string").coalesce(1).write.options(header=True, quoteAll=True).csv(f"{scratch}/in/n=2")
+    found = csv_files.header_columns(spark, f"{scratch}/in")
+    assert sorted((path.split("/")[-2], names) for path, names in found.items()) == [("n=1", ["a", "b"]), ("n=2", ["c d", "b"])]

@@ -123,3 +123,11 @@ def test_rows_of_a_load_are_compared_by_hash(spark):
     rows = _frame(spark, [_row(tail=t) for t in (None, "", "")])
     assert flights.distinct_load_rows(rows).columns == [flights.LOAD, *flights.KEY, "row"]
     assert [r.distinct_rows for r in flights.key_conflicts(rows).collect()] == [2]
+
+
+def test_staging_sorts_no_rows_before_they_are_dealt_by_key(spark):
+    loads = _frame(spark, [_row(), _row(delay=7.0, load=L2), _row(num="200")]).repartition(3)
+    staged = flights.stage(loads)
+    shuffled = staged._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(flight_dt")
+    assert len(shuffled) == 2 and "Sort [" in shuffled[0] and "Sort [" not in shuffled[1]
+    assert sorted((r.carrier_flight_num, r.dep_delay_min) for r in staged.collect()) == [("100", 7), ("200", 5)]
