@@ -63,3 +63,11 @@ def test_reports_from_stored_tables_equal_those_from_landed_rows(spark, scratch,
         assert totals[name].row_count == rows.count()
     again = {r.report_name: r for r in stored.write_reports(store).collect()}
     assert again == totals
+
+
+def test_repeated_rows_of_a_file_count_once(spark):
+    row = lambda key, day, content: (key, "", day, day, content)
+    rows = [row("a", 1, 10), row("a", 1, 10), row("a", 2, 11), row("a", 2, 11), row("b", 2, 5), row("b", 2, 5), row("c", 1, 7), row("c", 1, 7)]
+    rows = spark.createDataFrame(rows, "key string, icao_code string, arrived_at int, version int, _content long")
+    held = spark.createDataFrame([("c", 0, 6)], "key string, _version int, _old long")
+    assert sorted(map(tuple, stored.count_effects(rows, held, ["key"]).collect())) == [("", 1, 1, 1), ("", 2, 1, 1)]
