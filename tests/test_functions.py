@@ -43,6 +43,13 @@ def test_half_even_integer_cast(spark):
     assert [r[0] for r in df.select(ff.to_int_half_even("x")).collect()] == [2, 4, -2, 3, None]
 
 
+def test_half_even_integer_cast_makes_no_decimals(spark):
+    values = [0.5, -0.5, 1.5, 0.49999999999999994, 2.4999999999999996, -1.5000000000000002, 2147483646.5, -2147483648.0, 1e-300, -0.0]
+    df = spark.createDataFrame([(v,) for v in values], "x double").select(ff.to_int_half_even("x").alias("n"))
+    assert [r.n for r in df.collect()] == [round(v) for v in values]
+    assert "bround" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_total_delay_and_reason_labels(spark):
     causes = [c for c, _ in ff.DELAY_REASON_LABELS]
     df = spark.createDataFrame(
