@@ -71,3 +71,11 @@ def test_repeated_rows_of_a_file_count_once(spark):
     rows = spark.createDataFrame(rows, "key string, icao_code string, arrived_at int, version int, _content long")
     held = spark.createDataFrame([("c", 0, 6)], "key string, _version int, _old long")
     assert sorted(map(tuple, stored.count_effects(rows, held, ["key"]).collect())) == [("", 1, 1, 1), ("", 2, 1, 1)]
+
+
+def test_versions_are_dealt_by_flight_before_they_are_sorted(spark):
+    rows = [("1/1/2024", "0900", "AA", "1", 5, 1, "first"), ("1/1/2024", "0900", "AA", "1", 5, 2, "second"), ("1/1/2024", "0900", "AA", "1", 10, 3, "third")]
+    versions = spark.createDataFrame(rows, "flight_dt string, scheduled_dep_tm string, carrier_code string, carrier_flight_num string, processed_dttm int, landed_at int, tail_num string")
+    last = stored.per_interval(versions)
+    assert sorted(r.tail_num for r in last.collect()) == ["second", "third"]
+    assert last._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Sort [") == 1
