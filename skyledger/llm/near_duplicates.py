@@ -34,8 +34,8 @@ COUNTERS = 1 << 22
 COUNTER_BLOCKS = 64
 # How many sets of a group, and how many of its visitors, one task compares.
 BLOCK_SETS = 500
-# How many groups that share an n-gram one task compares with as many others.
-BLOCK_GROUPS = 5000
+# How many groups, each counted once per n-gram it shares, one task compares with as many others.
+BLOCK_GROUPS = 100_000
 # The order's four highest bits hold how frequent an n-gram is; the next three cut the rare ones into fragments.
 CLASS_BITS, FRAGMENT_SHIFT, FRAGMENTS = 60, 57, 8
 
@@ -186,58 +186,84 @@ def _near_hubs(shared: DataFrame, percent: int) -> DataFrame:
     return best.select("set_id", "best.hub")
 
 
-def _near_groups(members: DataFrame, percent: int) -> DataFrame:
-    """(a, b): groups that may still hold a similar pair.
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Where rows begin that differ from the one before in any of `columns`."""
+    changed = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return np.flatnonzero(np.append(True, changed))[: len(columns[0])]
 
-    `members` has (gram, n, set_id, size, component), where n sets share the
-    n-gram. The groups of a frequent n-gram are cut into blocks, and every two
-    blocks meet in a cell of their own, which any task can take. Of two similar sets, the one
-    whose first n-grams end earlier has all common ones up to that end among
-    them. So what two groups have in common there, plus the rest of the larger
-    set, bounds every overlap between them.
+
+def _meetings(members: DataFrame, percent: int) -> DataFrame:
+    """(a, b, low, high, common): groups that meet in n-grams and may be near, with how many they share, in parts to be summed.
+
+    N-grams that come from one text are counted together: those whose widest
+    group is the same form a family. Two groups that meet in a family become a
+    row only if the n-grams they hold elsewhere could still make up for what
+    they lack in it, so a text that thousands quote doesn't turn into a row per
+    pair. The groups of a large family are cut into blocks, and every two
+    blocks meet in a cell of their own, which any task can take.
     """
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [np.stack([c.to_numpy() for c in b.columns], 1) for b in batches]
-        rows = np.concatenate([np.empty((0, 7), np.int64), *parts])
+        rows = np.concatenate([np.empty((0, 9), np.int64), *parts])
         if not len(rows):
             return
-        rows = rows[np.lexsort((rows[:, 5], rows[:, 2], rows[:, 1], rows[:, 0]))]
-        cell = np.cumsum(np.append(False, (rows[1:, :3] != rows[:-1, :3]).any(1)))
-        # By ascending size, the groups that one can be similar to follow it without a gap.
-        low, high = rows[:, 5], rows[:, 6]
+        # By family, row, column and gram, then by ascending size: the groups that one can be similar to follow it without a gap.
+        rows = rows[np.lexsort([rows[:, c] for c in (5, 6, 3, 2, 1, 0)])]
+        _, row, column, _, block, group, low, high, grams = rows.T
+        changed = rows[1:, :4] != rows[:-1, :4]
+        cell, run = (np.cumsum(np.append(False, changed[:, :n].any(1))) for n in (3, 4))
         span = int(low.max()) + 1
-        partners = np.searchsorted(cell * span + low, cell * span + np.minimum(100 * high // percent, span - 1), side="right") - np.arange(len(rows)) - 1
-        made, start = np.cumsum(partners), 0
-        while start < len(rows):
+        partners = np.searchsorted(run * span + low, run * span + np.minimum(100 * high // percent, span - 1), side="right") - np.arange(len(rows)) - 1
+
+        # All rows that a group has in a cell are taken at once, so that what it shares with others there is fully counted.
+        by_group = np.lexsort((group, cell))
+        first = _starts(cell[by_group], group[by_group])
+        held = np.diff(np.append(first, len(rows)))
+        elsewhere = np.empty(len(rows), np.int64)
+        elsewhere[by_group] = grams[by_group] - np.repeat(held, held)
+        made, start = np.cumsum(np.add.reduceat(partners[by_group], first)), 0
+        while start < len(first):
             stop = max(start + 1, int(np.searchsorted(made, (made[start - 1] if start else 0) + 500_000, side="right")))
-            left = np.repeat(np.arange(start, stop), partners[start:stop])
-            first = np.repeat(np.cumsum(partners[start:stop]) - partners[start:stop], partners[start:stop])
-            a, b = rows[left], rows[left + 1 + np.arange(len(left)) - first]
-            meet = (a[:, 1] == a[:, 2]) | (a[:, 3] != b[:, 3])  # groups of one block meet in its own cell only
-            a, b = a[meet, 4:], b[meet, 4:]
-            swap = (a[:, 0] > b[:, 0])[:, None]
-            a, b = np.where(swap, b, a), np.where(swap, a, b)
+            at = by_group[first[start] : first[stop - 1] + held[stop - 1]]
             start = stop
-            # Groups that meet in one n-gram often meet in others of the same task, so they are counted here first.
-            order = np.lexsort((b[:, 0], a[:, 0]))
+            n = partners[at]
+            a = np.repeat(at, n)
+            b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(n) - n, n)
+            meet = (row[a] == column[a]) | (block[a] != block[b])  # groups of one block meet in its own cell only
+            a, b = a[meet], b[meet]
+            order = np.lexsort((group[b], group[a], cell[a]))
             a, b = a[order], b[order]
-            new = np.flatnonzero(np.append(True, (a[1:, 0] != a[:-1, 0]) | (b[1:, 0] != b[:-1, 0]))[: len(a)])
+            new = _starts(cell[a], group[a], group[b])
             common = np.diff(np.append(new, len(a)))
             a, b = a[new], b[new]
-            columns = (a[:, 0], b[:, 0], np.minimum(a[:, 1], b[:, 1]), np.maximum(a[:, 2], b[:, 2]), common)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "low", "high", "common"])
-
-    sizes = members.groupBy("component").agg(F.min("size").alias("low"), F.max("size").alias("high"))
-    blocks = F.ceil(F.col("n") / BLOCK_GROUPS)
-    groups = members.select("gram", "n", "component").distinct().join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("component"), blocks))
-    cells = groups.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))).select(
-        "gram", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"), "block", "component", "low", "high"
+            least_size, most = np.minimum(low[a], low[b]), np.maximum(high[a], high[b])
+            possible = common + np.minimum(elsewhere[a], elsewhere[b]) - (-percent * most // 100) >= -(-percent * (least_size + most) // (100 + percent))
+            columns = (np.minimum(group[a], group[b]), np.maximum(group[a], group[b]), least_size, most, common)
+            yield pa.RecordBatch.from_arrays([pa.array(c[possible]) for c in columns], ["a", "b", "low", "high", "common"])
+
+    sizes = members.groupBy("component").agg(F.min("size").alias("low"), F.max("size").alias("high"), F.countDistinct("gram").alias("grams"))
+    groups = stored(members.select("gram", "component").distinct().join(sizes, "component"), "groups-by-gram")
+    families = groups.groupBy("gram").agg(F.max(F.struct("grams", "component")).alias("widest"), F.count("*").alias("n")).select("gram", F.col("widest.component").alias("family"), "n")
+    blocks = families.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK_GROUPS).alias("blocks"))
+    cells = groups.join(families.join(blocks, "family"), "gram").withColumn("block", F.pmod(F.xxhash64("component"), "blocks"))
+    cells = cells.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+        "family", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"), "gram", "block", "component", "low", "high", "grams"
     )
-    pairs = cells.repartition("gram", "row", "column").mapInArrow(pair, "a long, b long, low long, high long, common long")
+    return cells.repartition("family", "row", "column").mapInArrow(pair, "a long, b long, low long, high long, common long")
+
+
+def _near_groups(members: DataFrame, percent: int) -> DataFrame:
+    """(a, b): groups that may still hold a similar pair.
+
+    `members` has (gram, set_id, size, component). Of two similar sets, the one
+    whose first n-grams end earlier has all common ones up to that end among
+    them. So what two groups have in common there, plus the rest of the larger
+    set, bounds every overlap between them.
+    """
     rest = F.ceil(F.lit(percent) * F.col("high") / 100)
     least = F.ceil(F.lit(percent) * (F.col("low") + F.col("high")) / (100 + percent))
-    return pairs.groupBy("a", "b", "low", "high").agg(F.sum("common").alias("common")).filter(F.col("common") + rest >= least).select("a", "b")
+    return _meetings(members, percent).groupBy("a", "b", "low", "high").agg(F.sum("common").alias("common")).filter(F.col("common") + rest >= least).select("a", "b")
 
 
 def _links_across(docs: DataFrame, members: DataFrame, firsts: DataFrame, classes, words: int, percent: int) -> DataFrame:
@@ -320,7 +346,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     links = stored(_linked(docs, _near_hubs(shared, percent), firsts, classes, words, percent), "links")
     groups = connected_components(links.toDF("src", "dst")).toDF("set_id", "component")
     members = stored(shared.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")), "grouped-grams")
-    apart = members.groupBy("gram").agg(F.min("component").alias("first"), F.max("component").alias("last"), F.count("*").alias("n")).filter("first != last").select("gram", "n")
+    apart = members.groupBy("gram").agg(F.min("component").alias("first"), F.max("component").alias("last")).filter("first != last").select("gram")
     members = stored(members.join(apart, "gram"), "groups-that-meet")
     more = stored(_links_across(docs, members, firsts, classes, words, percent), "links-across")
 

@@ -54,6 +54,14 @@ def test_equals_brute_force(spark, monkeypatch, block):
     assert got == brute_force([(i * 3, t) for i, t in enumerate(rows)])
 
 
+def test_a_text_that_many_quote_makes_no_row_per_pair(spark):
+    # 300 sets of 200 n-grams share ten, too few to be similar; two of them share ten more.
+    rows = [(gram, s, 200, s) for s in range(300) for gram in range(10)] + [(gram, s, 200, s) for s in (7, 8) for gram in range(10, 20)]
+    members = spark.createDataFrame(rows, "gram long, set_id long, size long, component long")
+    assert near_duplicates._meetings(members, 80).count() <= 300
+    assert [tuple(r) for r in near_duplicates._near_groups(members, 80).collect()] == [(7, 8)]
+
+
 def test_odd_tables(spark):
     assert near_duplicates.near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     text = "one two three four five six"
