@@ -18,7 +18,6 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +29,8 @@ GROUP_ROWS = 16_384
 # Words remembered per worker with their ids, and the longest word worth remembering.
 KNOWN_WORDS = 500_000
 KNOWN_BYTES = 60
+# Stands between words that are encoded as one text.
+MARK = "\0"
 # Text whose words are held at once.
 SLICE_BYTES = 1_000_000
 
@@ -48,11 +49,19 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
+        self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self.known: dict[bytes, bytes] = {}
 
     def _encode(self, words: list[bytes]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in found]
+        """Ids of each word. All are encoded as one text, which is faster, and cut at the marks between them."""
+        texts = [w.decode("utf-8", "replace") for w in words]
+        if len(self.mark) == 1:
+            ids = np.array(self.tokenizer.encode_batch_fast([f" {MARK} ".join(texts)], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.flatnonzero(ids == self.mark[0])
+            if len(ends) == len(words) - 1:  # no word has the mark's id among its own
+                ids, ends = ids.tobytes(), (4 * ends).tolist()
+                return [ids[a:b] for a, b in zip([0, *(e + 4 for e in ends)], [*ends, len(ids)], strict=True)]
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def ids(self, texts: list[bytes]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
@@ -181,12 +190,9 @@ def pack_pieces(pieces: DataFrame, n_pieces: int, capacity: int = SEQUENCE_TOKEN
     content, so repeated rows spread evenly.
     """
     groups = max(1, round(n_pieces / group_rows))
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at = TaskContext.get().partitionId() * 7919
-        for batch in batches:
-            yield batch.append_column("slot", pa.array((at + np.arange(batch.num_rows)) % groups, pa.int64()))
-            at += batch.num_rows
+    # Spark deals the rows itself: a second Python step behind the tokenizing one would double the workers, each with its own known words.
+    place_in_partition = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    slot = (F.spark_partition_id().cast("long") * 7919 + place_in_partition) % groups
 
     def place(group: pa.Table) -> pa.Table:
         order = group.sort_by([(c, "ascending") for c in ("doc_id", "piece", "length", "ids_crc32")])
@@ -194,7 +200,7 @@ def pack_pieces(pieces: DataFrame, n_pieces: int, capacity: int = SEQUENCE_TOKEN
         sequences = (order.column("slot").to_numpy() << 32) + bins
         return order.drop_columns(["slot"]).append_column("sequence_id", pa.array(sequences)).append_column("offset", pa.array(offsets))
 
-    return pieces.mapInArrow(deal, f"{PIECES}, slot long").groupBy("slot").applyInArrow(place, f"{PIECES}, sequence_id long, offset long")
+    return pieces.withColumn("slot", slot).groupBy("slot").applyInArrow(place, f"{PIECES}, sequence_id long, offset long")
 
 
 def read_tokenizer(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:

@@ -39,6 +39,24 @@ def test_ids_equal_the_tokenizer_on_whole_texts(spark, tokenizer_json):
     assert max(filled.values()) <= 1000
 
 
+def test_documents_pass_one_python_step_before_they_are_dealt(spark, tokenizer_json, capsys):
+    docs = spark.range(40).selectExpr("id AS doc_id", "repeat('word ', int(id)) AS text")
+    packing.pack_documents(docs, tokenizer_json).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    pieces = packing.token_pieces(docs.coalesce(1), tokenizer_json)
+    groups = packing.pack_pieces(pieces, 40, group_rows=10).selectExpr("sequence_id >> 32 AS slot").groupBy("slot").count()
+    assert [r["count"] for r in groups.collect()] == [10] * 4
+
+
+def test_words_encoded_as_one_text_keep_their_own_ids(tokenizer_json):
+    from tokenizers import Tokenizer
+
+    whole, words = Tokenizer.from_str(tokenizer_json), packing.WordTokenizer(tokenizer_json)
+    for texts in (["one two", "Three, e\u0301 \u0301 'll"], ["one \0 two", "a\0b c"], ["", " "]):
+        expected = [np.array(whole.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+        assert words.ids([t.encode() for t in texts]) == expected
+
+
 def test_empty_table(spark, tokenizer_json):
     assert packing.pack_documents(spark.createDataFrame([], "doc_id long, text string"), tokenizer_json).count() == 0
 
